@@ -1,0 +1,35 @@
+"""Fact tables stored by end month, replacing only the months a run touches."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gridtally.plans import server
+from gridtally.session import prepare_session, scratch_path
+
+
+def write_monthly(df: DataFrame, path: str, year_col: str = "EndYear", month_col: str = "EndMonth") -> None:
+    """Write ``df`` as Parquet partitioned by year and month.
+
+    Dynamic partition overwrite replaces exactly the months present in ``df``;
+    other months keep their files, so retention and month filters touch only
+    their partitions.
+    """
+    spark = df.sparkSession
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    (df.repartition(year_col, month_col)
+       .write.mode("overwrite").partitionBy(year_col, month_col).parquet(path))
+
+
+def month_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Jobs per stored month, read back from the partitioned table."""
+    return spark.read.parquet(path).groupBy("EndYear", "EndMonth").agg(F.count(F.lit(1)).cast("bigint").alias("n_jobs"))
+
+
+def write_monthly_jobs(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Store the central jobs by end month under ``path`` (a fresh folder in the shared checkpoint area by default)."""
+    prepare_session(spark)
+    target = path or scratch_path(spark, "jobs-by-month")
+    write_monthly(server.upsert_jobs_table(spark, data_dir), target)
+    return month_counts(spark, target)

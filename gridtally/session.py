@@ -12,8 +12,11 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 
     Times are naive UTC throughout, so the session time zone must be UTC for
     casts between TIMESTAMP and TIMESTAMP_NTZ to keep wall-clock values.
+    Maps built from key/value lines keep the last value of a repeated key.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # Key/value records repeat keys; building a map keeps the last value.
+    spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")

@@ -105,10 +105,10 @@ def parse_pbs(lines: DataFrame, mpi: bool = True) -> DataFrame:
         F.substring_index(w, "=", 1).alias("k"),
         F.substring(w, F.instr(w, "=") + 1, 1 << 30).alias("v"),
     ))
-    df = _stage(df, {"_kv": kv})
+    df = _stage(df, {"_kv": F.map_from_entries(kv)})
 
     def val(key: str) -> Column:
-        return F.try_element_at(F.filter(_c("_kv"), lambda x: x["k"] == key), F.lit(-1))["v"]
+        return F.try_element_at(_c("_kv"), F.lit(key))
 
     keys = {
         "user": "_user", "group": "_group", "start": "_start_t", "end": "_end_t",
