@@ -303,3 +303,39 @@ def vo_monthly_normalised_hours(spark: SparkSession, data_dir: str) -> DataFrame
     """End to end from raw logs: normalised CPU hours per community, site and month."""
     jobs = client_run(spark, data_dir).jobs
     return summaries.site_vo_cpu(summaries.summarise_jobs_normalised(jobs))
+
+
+# Reference SQL (DuckDB) for the benchmark history: the fold written as a recursive query.
+BENCHMARK_HISTORY_SQL = """
+WITH RECURSIVE obs AS (
+  SELECT site, ce, t, observed_at, lvl,
+         row_number() OVER (PARTITION BY site, ce, t ORDER BY observed_at, lvl) AS rn
+  FROM (
+    SELECT site, ce,
+           CASE WHEN lower(service_level_type) = 'hepspec' THEN 'HEPSPEC'
+                WHEN lower(service_level_type) = 'si2k' THEN 'si2k'
+                ELSE service_level_type END AS t,
+           observed_at, service_level AS lvl
+    FROM spec_observations WHERE service_level IS NOT NULL
+  )
+),
+fold AS (
+  SELECT site, ce, t, rn, lvl AS stored, TIMESTAMP '1970-01-01 00:00:00' AS start, true AS opens
+  FROM obs WHERE rn = 1
+  UNION ALL
+  SELECT o.site, o.ce, o.t, o.rn,
+         CASE WHEN abs(o.lvl - f.stored) > 0.001 THEN o.lvl ELSE f.stored END,
+         CASE WHEN abs(o.lvl - f.stored) > 0.001 THEN o.observed_at ELSE f.start END,
+         abs(o.lvl - f.stored) > 0.001
+  FROM fold f JOIN obs o ON o.site = f.site AND o.ce = f.ce AND o.t = f.t AND o.rn = f.rn + 1
+)
+SELECT site AS Site, ce AS CE, start AS StartTime,
+       lead(start) OVER (PARTITION BY site, ce, t ORDER BY start) AS StopTime,
+       t AS ServiceLevelType, CAST(stored AS DECIMAL(10,3)) AS ServiceLevel
+FROM fold WHERE opens
+"""
+
+CURRENT_BENCHMARKS_SQL = f"""
+SELECT Site, CE, ServiceLevelType, ServiceLevel FROM ({BENCHMARK_HISTORY_SQL})
+WHERE StopTime IS NULL AND StartTime < TIMESTAMP '2024-07-01 00:00:00'
+"""

@@ -547,3 +547,22 @@ def site_sync_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.sync_completeness(upsert_sync_table(spark, data_dir), hybrid_table(spark, data_dir))
+
+
+# Reference SQL (DuckDB, over the input tables as views) for the sender list and its use.
+ALLOWED_DNS_SQL = """
+WITH l AS (SELECT list_name, trim(dn) AS dn FROM dn_lists),
+ok AS (
+  SELECT DISTINCT dn FROM l
+  WHERE list_name IN ('registry', 'extra')
+    AND starts_with(dn, '/')
+    AND len(list_filter(string_split(dn, '/'), x -> x <> '')) >= 2
+    AND position(', ' IN dn) = 0
+)
+SELECT dn FROM ok WHERE dn NOT IN (SELECT dn FROM l WHERE list_name = 'banned')
+"""
+
+AUTHORISED_MESSAGES_SQL = f"""
+WITH allowed AS ({ALLOWED_DNS_SQL})
+SELECT msg_id, seq, signer FROM inbox WHERE signer IN (SELECT dn FROM allowed)
+"""
