@@ -54,8 +54,11 @@ def validate_jobs(jobs: DataFrame, as_of: datetime) -> DataFrame:
     df = _add_error(df, F.when(level.isNotNull() & no_type, F.lit("level given without a level type")))
     df = _add_error(df, F.when(level.isNotNull() & ~no_type & ~custom & ~F.lower(t).isin(JOB_LEVEL_TYPES),
                                F.lit("invalid level type")))
-    df = df.withColumn("ServiceLevelType", F.when(level.isNull() & no_type, F.lit("custom")).otherwise(fold_level_type(t)))
-    df = df.withColumn("ServiceLevel", F.when(level.isNull() & no_type, F.lit(1).cast("decimal(10,3)")).otherwise(level))
+    neither = level.isNull() & no_type
+    df = df.withColumns({
+        "ServiceLevelType": F.when(neither, F.lit("custom")).otherwise(fold_level_type(t)),
+        "ServiceLevel": F.when(neither, F.lit(1).cast("decimal(10,3)")).otherwise(level),
+    })
     df = df.withColumn("Processors", F.coalesce(F.col("Processors"), F.lit(0)))
     df = df.withColumn("NodeCount", F.coalesce(F.col("NodeCount"), F.lit(0)))
     return attribute_from_fqan(df)
