@@ -5,19 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+
 INT_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 ISO_Z = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
 
 
 def from_epoch(seconds: Column) -> Column:
     """Naive UTC timestamp from epoch seconds, independent of the session zone."""
-    return F.timestamp_add("SECOND", seconds.cast("bigint"), EPOCH)
+    return F.timestamp_add("SECOND", seconds.cast("bigint"), _epoch())
 
 
 def to_epoch(ts: Column) -> Column:
     """Epoch seconds of a naive UTC timestamp."""
-    return F.timestamp_diff("SECOND", EPOCH, ts)
+    return F.timestamp_diff("SECOND", _epoch(), ts)
 
 
 def epoch_text(text: Column) -> Column:

@@ -556,7 +556,7 @@ ok AS (
   SELECT DISTINCT dn FROM l
   WHERE list_name IN ('registry', 'extra')
     AND starts_with(dn, '/')
-    AND len(list_filter(string_split(dn, '/'), x -> x <> '')) >= 2
+    AND len(list_filter(string_split(dn, '/'), lambda x: x <> '')) >= 2
     AND position(', ' IN dn) = 0
 )
 SELECT dn FROM ok WHERE dn NOT IN (SELECT dn FROM l WHERE list_name = 'banned')
