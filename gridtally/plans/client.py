@@ -16,7 +16,6 @@ from gridtally.operators import benchmarks as bm
 from gridtally.operators import joins, summaries
 from gridtally.operators.merges import keep_first
 from gridtally.operators.scaling import scale_by_host
-from gridtally.operators.sizing import broadcast_if_small
 from gridtally.session import prepare_session, read_table
 from gridtally.sources import gateway, logfiles, scheduler
 
@@ -43,7 +42,8 @@ class LogIngest:
 def _new_lines(lines: DataFrame, ledger: DataFrame, reparse: bool) -> tuple[DataFrame, DataFrame]:
     digests = logfiles.file_digests(lines)
     fresh = logfiles.new_files(digests, ledger, reparse)
-    chosen = lines.join(broadcast_if_small(fresh.select("host", "file_name")), ["host", "file_name"], "left_semi")
+    # One row per file: adaptive execution broadcasts it when small, without computing the digests twice.
+    chosen = lines.join(fresh.select("host", "file_name"), ["host", "file_name"], "left_semi")
     return chosen, fresh
 
 
