@@ -81,7 +81,7 @@ BODIES = [
     ("m2", 2, "ACCT-individual-job-message: v0.3\n"),
     ("m3", 3, "ACCT-individual-job-message: v0.3\n" + GOOD.format(n=4) + "ServiceLevelType: HEPSPEC\n"
      "ServiceLevel: 10\nFQAN: /vo/grp/Role=x\n%%\n"),
-    ("m4", 4, "APEL-unknown: v1\n"),
+    ("m4", 4, "XYZ-unknown-message: v1\n"),
 ]
 
 
