@@ -29,8 +29,9 @@ PIECES = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long
 class WordIds(dict):
     """Token ids of words, as little-endian 32-bit numbers, worked out on first use.
 
-    The tokenizer never joins characters across white space, so a text's ids
-    are those of its words one after another.
+    For tokenizers that lower-case, drop white space and never join a letter
+    with a full stop or comma: a text's ids are those of its words one after
+    another.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -42,12 +43,18 @@ class WordIds(dict):
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        self[word] = packed = np.array(ids, "<u4").tobytes()
+        if word[-1:] in (b".", b",") and word[-2:-1].isalpha():  # the tokenizer splits there as well
+            packed = self[word[:-1]] + self[word[-1:]]
+        else:
+            packed = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = packed
         return packed
 
     def of(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, (text or "").encode().split()))
+        data = (text or "").encode()
+        if b"<|" not in data:  # names of special tokens are told apart by case, all else is lower-cased anyway
+            data = data.lower()
+        return b"".join(map(self.__getitem__, data.split()))
 
 
 @dataclass(frozen=True)
