@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 #: Documents that wait for a place at any time in one task.
 WAITING = 256
 #: Words whose ids a task remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 _FLUSH_BYTES = 8 << 20
 PIECES = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -35,10 +35,21 @@ class WordIds(dict):
     """
 
     def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
+        self.spelled = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        # A word of plain small letters can go straight to the model, if this tokenizer gives the same ids that way.
+        self.direct = all(self._direct(w) == self._whole(w) for w in ("the", "tokenization", "naïve", "überströmten"))
+
+    def _direct(self, word: str) -> list[int]:
+        letters = word if word.isascii() else self.spelled(word)[0][0]
+        return [token.id for token in self.model.tokenize(letters)]
+
+    def _whole(self, word: str) -> list[int]:
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= REMEMBERED:
@@ -46,7 +57,9 @@ class WordIds(dict):
         if word[-1:] in (b".", b",") and word[-2:-1].isalpha():  # the tokenizer splits there as well
             packed = self[word[:-1]] + self[word[-1:]]
         else:
-            packed = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+            text = word.decode()
+            plain = self.direct and text.isalpha() and text.islower() and max(text) < "\u0180"
+            packed = np.array(self._direct(text) if plain else self._whole(text), "<u4").tobytes()
         self[word] = packed
         return packed
 
@@ -57,6 +70,17 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, data.split()))
 
 
+_LATEST: dict[str, WordIds] = {}
+
+
+def _word_ids(tokenizer_json: str) -> WordIds:
+    """The word ids of this process: later tasks go on with what earlier ones worked out."""
+    if tokenizer_json not in _LATEST:
+        _LATEST.clear()
+        _LATEST[tokenizer_json] = WordIds(tokenizer_json)
+    return _LATEST[tokenizer_json]
+
+
 @dataclass(frozen=True)
 class Limits:
     """Of one sequence.  ``tokens`` is also the length that a sequence is padded to."""
@@ -148,7 +172,7 @@ def pack_documents(
 
     def run(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        ids, rows, held = WordIds(tokenizer_json), [], 0
+        ids, rows, held = _word_ids(tokenizer_json), [], 0
         packer = Packer(limits, TaskContext.get().partitionId() << 40)
 
         def batch() -> pa.RecordBatch:

@@ -85,7 +85,7 @@ def train_toxicity(
         yield pa.RecordBatch.from_pydict({"rows": [rows], "counts": [counts.tobytes()]})
 
     totals, rows = np.zeros((2, 1 << BITS)), np.zeros(2)
-    for part in examples.mapInArrow(count, "rows array<long>, counts binary").toLocalIterator():
+    for part in examples.mapInArrow(count, "rows array<long>, counts binary").collect():
         totals += np.frombuffer(part["counts"], np.int32).reshape(totals.shape)
         rows += part["rows"]
     if rows.min() == 0:
