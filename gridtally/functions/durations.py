@@ -20,7 +20,8 @@ def _group(c: Column, pattern: str, i: int) -> Column:
 
 
 def _num(text: Column) -> Column:
-    return F.coalesce(F.when(text != "", text).try_cast("bigint"), F.lit(0).cast("bigint"))
+    value = text.try_cast("bigint")
+    return F.when(text.isNull() | (text == ""), F.lit(0).cast("bigint")).when(value < 10**12, value)
 
 
 def clock_seconds(c: Column) -> Column:
@@ -37,9 +38,9 @@ def clock_seconds(c: Column) -> Column:
     ms = (
         _num(_group(c, _MS, 1)) * 86400
         + _num(_group(c, _MS, 2)) * 60
-        + F.round(_group(c, _MS, 3).try_cast("double")).cast("bigint")
+        + F.round(_group(c, _MS, 3).try_cast("double")).try_cast("bigint")
     )
-    return F.when(c.rlike(_MS), ms).when(c.rlike(_HMS), hms).cast("bigint")
+    return F.when(c.rlike(_MS), ms).when(c.rlike(_HMS), hms).try_cast("bigint")
 
 
 def clock_or_seconds(c: Column) -> Column:
@@ -58,9 +59,9 @@ def iso_duration_seconds(c: Column) -> Column:
     t = F.trim(c)
     parts = [_num(_group(t, _ISO, i + 1)) * mult for i, mult in enumerate(ISO_UNIT_SECONDS)]
     secs_text = F.regexp_replace(_group(t, _ISO, 7), ",", ".")
-    secs = F.coalesce(F.round(F.when(secs_text != "", secs_text).try_cast("double")).cast("bigint"), F.lit(0))
+    secs = F.coalesce(F.round(F.when(secs_text != "", secs_text).try_cast("double")).try_cast("bigint"), F.lit(0))
     total = parts[0] + parts[1] + parts[2] + parts[3] + parts[4] + parts[5] + secs
-    return F.when(t.rlike(_ISO), total.cast("bigint"))
+    return F.when(t.rlike(_ISO), total.try_cast("bigint"))
 
 
 def iso_duration_text(seconds: Column) -> Column:

@@ -9,9 +9,14 @@ INT_RE = r"^\s*[+-]?[0-9]+\s*$"
 FLOAT_RE = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
+# Largest integers read from text, so that sums and differences of a record's fields can't overflow.
+LARGEST = {"bigint": 10**18, "int": 10**9}
+
+
 def int_text(c: Column, type_: str = "bigint") -> Column:
-    """Integer from text such as ``42`` or ``-3``; NULL for anything else."""
-    return F.when(c.rlike(INT_RE), F.trim(c).try_cast(type_))
+    """Integer from text such as ``42`` or ``-3``; NULL for anything else, and beyond the ``LARGEST`` of its type."""
+    value = F.trim(c).try_cast(type_)
+    return F.when(c.rlike(INT_RE) & value.between(-LARGEST[type_], LARGEST[type_]), value)
 
 
 def float_text(c: Column) -> Column:

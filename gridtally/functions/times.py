@@ -13,9 +13,15 @@ INT_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 ISO_Z = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
 
 
+# First second of year 1 and last second of year 9999.
+EPOCH_RANGE = (-62135596800, 253402300799)
+
+
 def from_epoch(seconds: Column) -> Column:
-    """Naive UTC timestamp from epoch seconds, independent of the session zone."""
-    return F.timestamp_add("SECOND", seconds.cast("bigint"), _epoch())
+    """Naive UTC timestamp from epoch seconds, independent of the session zone; NULL outside years 1 to 9999."""
+    low, high = (F.lit(x).cast("bigint") for x in EPOCH_RANGE)
+    whole = seconds.try_cast("bigint")
+    return F.when(whole.between(low, high), F.timestamp_add("SECOND", F.least(F.greatest(whole, low), high), _epoch()))
 
 
 def to_epoch(ts: Column) -> Column:

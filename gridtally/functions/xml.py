@@ -10,6 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _P = r"(?:[A-Za-z_][\w.-]*:)?"  # optional namespace prefix
+_VALUE = r"\s*=\s*(?:\"([^\"]*)\"|'([^']*)')"  # an attribute's value, in either kind of quotes
+_REFERENCE = "^&#(?:([0-9]{1,7})|x([0-9A-Fa-f]{1,6}));"
 
 
 def records(body: Column, name: str) -> Column:
@@ -23,8 +25,16 @@ def unescape(c: Column) -> Column:
     out = c
     for ent, ch in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'")):
         out = F.replace(out, F.lit(ent), F.lit(ch))
-    out = F.replace(out, F.lit("&amp;"), F.lit("&"))
-    return out
+    pieces = F.split(out, "(?=&#)")
+
+    def plain(piece: Column) -> Column:
+        digits = F.regexp_extract(piece, _REFERENCE, 1)
+        code = F.when(digits != "", F.hex(digits.try_cast("bigint"))).otherwise(F.regexp_extract(piece, _REFERENCE, 2))
+        char = F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32")
+        return F.when(piece.rlike(_REFERENCE), F.concat(char, F.regexp_replace(piece, _REFERENCE, ""))).otherwise(piece)
+
+    out = F.when(out.contains("&#"), F.array_join(F.transform(pieces, plain), "")).otherwise(out)
+    return F.replace(out, F.lit("&amp;"), F.lit("&"))
 
 
 def escape(c: Column) -> Column:
@@ -46,22 +56,27 @@ def element_present(fragment: Column, name: str) -> Column:
     return fragment.rlike(rf"<{_P}{name}[\s/>]")
 
 
+def _quoted(text: Column, pattern: str) -> Column:
+    """What ``_VALUE``, the only groups of ``pattern``, holds."""
+    return F.concat(F.regexp_extract(text, pattern, 1), F.regexp_extract(text, pattern, 2))
+
+
 def element_attr(fragment: Column, name: str, attr: str) -> Column:
     """Unescaped value of attribute ``attr`` of the first ``name`` element."""
-    pat = rf"<{_P}{name}\s[^>]*?{_P}{attr}\s*=\s*\"([^\"]*)\""
-    return F.when(fragment.rlike(pat), unescape(F.regexp_extract(fragment, pat, 1)))
+    pat = rf"<{_P}{name}\s[^>]*?{_P}{attr}{_VALUE}"
+    return F.when(fragment.rlike(pat), unescape(_quoted(fragment, pat)))
 
 
 def elements_with_attr(fragment: Column, name: str, attr: str) -> Column:
     """Array of ``struct(attr, text)`` for every ``name`` element, in document order."""
     pat = rf"(?s)<{_P}{name}(?:\s[^>]*)?>[^<]*</{_P}{name}\s*>"
     items = F.regexp_extract_all(fragment, F.lit(pat), 0)
-    attr_pat = rf"^<{_P}{name}\s[^>]*?{_P}{attr}\s*=\s*\"([^\"]*)\""
+    attr_pat = rf"^<{_P}{name}\s[^>]*?{_P}{attr}{_VALUE}"
     text_pat = r"(?s)>([^<]*)<"
     return F.transform(
         items,
         lambda e: F.struct(
-            F.when(e.rlike(attr_pat), unescape(F.regexp_extract(e, attr_pat, 1))).alias("attr"),
+            F.when(e.rlike(attr_pat), unescape(_quoted(e, attr_pat))).alias("attr"),
             unescape(F.trim(F.regexp_extract(e, text_pat, 1))).alias("text"),
         ),
     )
@@ -72,8 +87,8 @@ def root_namespace(body: Column) -> Column:
     doc = F.regexp_replace(body, r"^\s*(<\?xml[^>]*\?>)?\s*", "")
     prefix = F.regexp_extract(doc, r"^<(?:([A-Za-z_][\w.-]*):)?[A-Za-z_][\w.-]*", 1)
     start = F.regexp_extract(doc, r"^<[^>]*>", 0)
-    decl = F.lit(r"\sxmlns(?::([A-Za-z_][\w.-]*))?\s*=\s*\"([^\"]*)\"")
+    decl = F.lit(r"\sxmlns(?::([A-Za-z_][\w.-]*))?" + _VALUE)
     prefixes = F.regexp_extract_all(start, decl, 1)
-    uris = F.regexp_extract_all(start, decl, 2)
+    uris = F.zip_with(F.regexp_extract_all(start, decl, 2), F.regexp_extract_all(start, decl, 3), lambda a, b: F.concat(a, b))
     pos = F.array_position(prefixes, prefix)
     return F.when(pos > 0, F.get(uris, (pos - 1).cast("int")))

@@ -27,7 +27,8 @@ def fold_level_type(t):
 def benchmark_history(observations: DataFrame) -> DataFrame:
     """SCD type 2 history from polled ``(observed_at, site, ce, service_level_type, service_level)``.
 
-    Per key, readings are taken in time order.  The first opens a row from
+    Per key, readings are taken in time order; of several at one time the lowest
+    counts.  The first opens a row from
     1970-01-01.  A later reading opens a new row, closing the open one, only if
     it differs from the open row's stored level by more than 0.001; so 1.000,
     1.001, 1.002 give two rows.  The decision depends on the stored value, so
@@ -41,7 +42,7 @@ def benchmark_history(observations: DataFrame) -> DataFrame:
         fold_level_type(F.col("service_level_type")).alias("ServiceLevelType"),
         F.col("observed_at").cast("timestamp_ntz").alias("t"),
         F.col("service_level").cast("decimal(10,3)").alias("level"),
-    )
+    ).groupBy(*HISTORY_KEY, "t").agg(F.min("level").alias("level"))
     w = Window.partitionBy(*HISTORY_KEY).orderBy("t", "level")
     changes = obs.withColumn("_prev", F.lag("level").over(w)).where(
         F.col("_prev").isNull() | (F.col("_prev") != F.col("level"))
@@ -107,18 +108,18 @@ def resolve_ce_benchmarks(glue: DataFrame) -> DataFrame:
                 F.filter(_attr_values("GlueCECapability"), lambda c: c.startswith("CPUScalingReferenceSI00=")),
                 lambda c: F.substring(c, len("CPUScalingReferenceSI00=") + 1, 1 << 30),
             ),
-            lambda v: is_all_digits(v),
+            lambda v: is_all_digits(v) & v.try_cast("decimal(10,3)").isNotNull(),
         ).alias("own"),
     )
-    own = ces.where(F.size("own") > 0).select("site", "ce", F.get(F.col("own"), 0).cast("decimal(10,3)").alias("own"))
+    own = ces.where(F.size("own") > 0).select("site", "ce", F.get(F.col("own"), 0).try_cast("decimal(10,3)").alias("own"))
     subs = entries.where(F.col("object_class") == "GlueSubCluster").select(
         "site",
         F.explode(F.filter(_attr_values("GlueChunkKey"), lambda k: k.startswith("GlueClusterUniqueID="))).alias("ck"),
         F.get(_attr_values("GlueHostBenchmarkSI00"), 0).alias("bench"),
-    ).where(is_all_digits(F.col("bench"))).select(
+    ).where(is_all_digits(F.col("bench")) & F.col("bench").try_cast("decimal(10,3)").isNotNull()).select(
         "site",
         F.substring(F.col("ck"), len("GlueClusterUniqueID=") + 1, 1 << 30).alias("cluster"),
-        F.col("bench").cast("decimal(10,3)").alias("bench"),
+        F.col("bench").try_cast("decimal(10,3)").alias("bench"),
     )
     clusters = entries.where(F.col("object_class") == "GlueCluster").select(
         "site",

@@ -44,12 +44,3 @@ def merge_keep_last(table: DataFrame, batch: DataFrame, key: Sequence[str],
     latest = keep_last(batch, key, order)
     kept = table.join(latest.select(*key), list(key), "left_anti")
     return kept.unionByName(latest.select(*table.columns))
-
-
-def null_safe_key_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """Join on ``key`` where NULL equals NULL (summary keys may hold NULLs)."""
-    cond = None
-    for k in key:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return left.join(right, cond, how)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.numbers import float_text
-from gridtally.operators.sizing import broadcast_if_small
 
 
 def host_multipliers(host_factors: DataFrame) -> DataFrame:
@@ -23,15 +22,15 @@ def scale_by_host(events: DataFrame, host_factors: DataFrame) -> DataFrame:
 
     Rows that are not parsed SGE lines pass through unchanged.
     """
-    mult = broadcast_if_small(host_multipliers(host_factors).withColumnRenamed("host", "_mhost"))
+    mult = host_multipliers(host_factors).withColumnRenamed("host", "_mhost")
     joined = events.join(mult, events["exec_host"] == mult["_mhost"], "left")
     sge = (F.col("outcome") == "parsed") & F.col("exec_host").isNotNull()
     return joined.withColumn(
         "WallDuration",
-        F.when(sge, (F.col("WallDuration") * F.coalesce(F.col("wallmult"), F.lit(1.0))).cast("bigint"))
+        F.when(sge, (F.col("WallDuration") * F.coalesce(F.col("wallmult"), F.lit(1.0))).try_cast("bigint"))
         .otherwise(F.col("WallDuration")),
     ).withColumn(
         "CpuDuration",
-        F.when(sge, (F.col("CpuDuration") * F.coalesce(F.col("cputmult"), F.lit(1.0))).cast("bigint"))
+        F.when(sge, (F.col("CpuDuration") * F.coalesce(F.col("cputmult"), F.lit(1.0))).try_cast("bigint"))
         .otherwise(F.col("CpuDuration")),
     ).drop("_mhost", "cputmult", "wallmult")

@@ -315,8 +315,8 @@ WITH RECURSIVE obs AS (
            CASE WHEN lower(service_level_type) = 'hepspec' THEN 'HEPSPEC'
                 WHEN lower(service_level_type) = 'si2k' THEN 'si2k'
                 ELSE service_level_type END AS t,
-           observed_at, service_level AS lvl
-    FROM spec_observations WHERE service_level IS NOT NULL
+           observed_at, min(service_level) AS lvl
+    FROM spec_observations WHERE service_level IS NOT NULL GROUP BY ALL
   )
 ),
 fold AS (

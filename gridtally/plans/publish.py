@@ -68,7 +68,7 @@ def roundtrip_job_records(spark: SparkSession, data_dir: str) -> DataFrame:
     bodies = export.export_text(jobs, "job", JOB_GROUP, JOB_ORDER).select(
         "msg_id", F.lit(0).cast("bigint").alias("seq"), F.lit("export").alias("signer"),
         F.lit(None).cast("timestamp_ntz").alias("received_at"), "body")
-    restored = server.text_job_records(msg.route(bodies))
+    restored = server.text_job_records(msg.route(bodies), own_export=True)
     cols = [f.name for f in msg.SPECS["job"]]
     key = server.JOB_KEY
     back = restored.groupBy(*key).agg(

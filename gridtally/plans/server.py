@@ -20,7 +20,6 @@ from gridtally.operators import cloud as vm
 from gridtally.operators import summaries, validation
 from gridtally.operators.dimensions import build_dimension
 from gridtally.operators.merges import keep_last
-from gridtally.operators.sizing import broadcast_if_small
 from gridtally.session import prepare_session, read_table
 from gridtally.sources import messages as msg
 
@@ -52,7 +51,7 @@ def invalid_dns(dn_lists: DataFrame) -> DataFrame:
 
 def authorise(messages: DataFrame, allowed: DataFrame) -> DataFrame:
     """Messages whose signer equals an allowed DN exactly."""
-    return messages.join(broadcast_if_small(allowed.withColumnRenamed("dn", "signer")), ["signer"], "left_semi")
+    return messages.join(allowed.withColumnRenamed("dn", "signer"), ["signer"], "left_semi")
 
 
 def _signed(df: DataFrame) -> DataFrame:
@@ -67,8 +66,8 @@ def job_records(routed: DataFrame, as_of: datetime = LOAD_AS_OF) -> DataFrame:
     return _signed(validation.validate_jobs(both, as_of))
 
 
-def text_job_records(routed: DataFrame, as_of: datetime = LOAD_AS_OF) -> DataFrame:
-    return _signed(validation.validate_jobs(msg.conform_text(msg.text_records(routed, "job"), "job"), as_of))
+def text_job_records(routed: DataFrame, as_of: datetime = LOAD_AS_OF, own_export: bool = False) -> DataFrame:
+    return _signed(validation.validate_jobs(msg.conform_text(msg.text_records(routed, "job"), "job"), as_of, own_export))
 
 
 def car_job_records(routed: DataFrame, as_of: datetime = LOAD_AS_OF) -> DataFrame:

@@ -84,8 +84,3 @@ def new_files(digests: DataFrame, ledger: DataFrame, reparse: bool = False) -> D
         return digests
     seen = ledger.select(F.col("host_name").alias("host"), "hash").distinct()
     return digests.join(seen, ["host", "hash"], "left_anti")
-
-
-def lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The lines belonging to the chosen files."""
-    return lines.join(files.select("host", "file_name"), ["host", "file_name"], "left_semi")

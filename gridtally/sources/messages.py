@@ -239,11 +239,6 @@ def _xml_records(routed: DataFrame, kind: str, record: str) -> DataFrame:
     ).select("msg_id", "seq", "signer", "received_at", (F.col("pos") + 1).cast("int").alias("record_no"), "rec")
 
 
-def xml_record_counts(routed: DataFrame, kind: str, record: str) -> DataFrame:
-    """Records per XML message of ``kind`` (0 when the document holds none)."""
-    return routed.where(F.col("kind") == kind).select(
-        "msg_id", F.size(xml.records(F.col("body"), record)).cast("bigint").alias("n_records"))
-
 
 def _attr_text(items: Column, *types: str) -> Column:
     return F.try_element_at(F.filter(items, lambda x: x["attr"].isin(*types)), F.lit(1))["text"]
@@ -422,8 +417,7 @@ def aur_records(routed: DataFrame) -> DataFrame:
     ]
     missing = None
     for n in ["Month", "Year", "NumberOfJobs", *durs]:
-        cond = F.col("_raw_" + n).isNull()
+        cond = F.col(n).isNull()
         missing = cond if missing is None else missing | cond
-    out = emit(staged, cols + [missing.alias("_missing")])
-    return out.withColumn("_parse_error", F.when(
-        F.col("_missing") | (F.col("Site") == "None"), F.lit("missing or invalid mandatory field"))).drop("_missing")
+    return emit(staged, cols).withColumn("_parse_error", F.when(
+        missing | (F.col("Site") == "None"), F.lit("missing or invalid mandatory field")))

@@ -70,7 +70,8 @@ def _stage(df: DataFrame, cols: dict[str, Column]) -> DataFrame:
 def _finish(df: DataFrame, ignored: Column, error: Column, values: dict[str, Column],
             extra: dict[str, Column] | None = None) -> DataFrame:
     staged = _stage(df, {"_ignored": F.coalesce(ignored, F.lit(False))})
-    staged = _stage(staged, {"_error": F.when(~F.col("_ignored"), error)})
+    beyond = _first_error(*[(values[n].isNull(), "value out of range") for n in ("StartTime", "EndTime", "WallDuration", "CpuDuration")])
+    staged = _stage(staged, {"_error": F.when(~F.col("_ignored"), F.coalesce(error, beyond))})
     outcome = F.when(F.col("_ignored"), "ignored").when(F.col("_error").isNotNull(), "failed").otherwise("parsed")
     staged = _stage(staged, {"outcome": outcome})
     parsed = F.col("outcome") == "parsed"
@@ -209,8 +210,8 @@ def parse_lsf(lines: DataFrame, mpi: bool = True, scale: bool = False) -> DataFr
             F.slice(_c("_tok"), _c("_a") + 25, F.greatest(_c("_x"), F.lit(1)))))).otherwise(0),
     })
     df = _stage(df, {
-        "_wall": (_c("_factor") * (_c("_end") - _c("_start"))).cast("bigint"),
-        "_cpu": F.round(_c("_factor") * _c("_cpu_raw")).cast("bigint"),
+        "_wall": (_c("_factor") * (_c("_end") - _c("_start"))).try_cast("bigint"),
+        "_cpu": F.round(_c("_factor") * _c("_cpu_raw")).try_cast("bigint"),
     })
     error = _first_error(
         (F.size(_c("_tok")) == 0, "no fields"),
@@ -251,17 +252,17 @@ def parse_sge(lines: DataFrame, mpi: bool = True, millis: bool = False) -> DataF
 
     div = 1000.0 if millis else 1.0
     df = _stage(df, {
-        "_start": F.round(float_text(f(9)) / div).cast("bigint"),
-        "_end": F.round(float_text(f(10)) / div).cast("bigint"),
+        "_start": F.round(float_text(f(9)) / div).try_cast("bigint"),
+        "_end": F.round(float_text(f(10)) / div).try_cast("bigint"),
         "_wall_raw": float_text(f(13)),
         "_cpu_raw": float_text(f(36)),
-        "_mem": (float_text(f(37)) * 1048576).cast("bigint"),
-        "_vmem": float_text(f(42)).cast("bigint"),
+        "_mem": (float_text(f(37)) * 1048576).try_cast("bigint"),
+        "_vmem": float_text(f(42)).try_cast("bigint"),
         "_procs": int_text(f(34), "int"),
     })
     df = _stage(df, {
-        "_wall": F.round(_c("_wall_raw")).cast("bigint"),
-        "_cpu": F.round(_c("_cpu_raw")).cast("bigint"),
+        "_wall": F.round(_c("_wall_raw")).try_cast("bigint"),
+        "_cpu": F.round(_c("_cpu_raw")).try_cast("bigint"),
     })
     error = _first_error(
         (F.size(_c("_v")) < 43, "line too short"),
@@ -294,7 +295,7 @@ def _slurm_memory(text: Column) -> Column:
     unit = F.substring(text, -1, 1)
     number = float_text(text.substr(F.lit(1), F.length(text) - 1))
     power = F.create_map(*[F.lit(x) for kv in SLURM_MEMORY_UNITS.items() for x in kv])[unit]
-    return (number * F.pow(F.lit(1024.0), power)).cast("bigint")
+    return (number * F.pow(F.lit(1024.0), power)).try_cast("bigint")
 
 
 def _local_to_utc(ts: Column, tz: str) -> Column:
@@ -377,8 +378,8 @@ def parse_htcondor(lines: DataFrame) -> DataFrame:
         "JobName": f(0),
         "LocalUserID": f(1),
         "LocalUserGroup": F.lit(None).cast("string"),
-        "WallDuration": (_c("_i2") * _c("_m")).cast("bigint"),
-        "CpuDuration": ((_c("_i3") + _c("_i4")) * _c("_m")).cast("bigint"),
+        "WallDuration": (_c("_i2") * _c("_m")).try_cast("bigint"),
+        "CpuDuration": ((_c("_i3") + _c("_i4")) * _c("_m")).try_cast("bigint"),
         "StartTime": from_epoch(_c("_i5")),
         "EndTime": from_epoch(_c("_i6")),
         "Queue": F.lit("None"),
