@@ -33,8 +33,7 @@ def unescape(c: Column) -> Column:
         char = F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32")
         return F.when(piece.rlike(_REFERENCE), F.concat(char, F.regexp_replace(piece, _REFERENCE, ""))).otherwise(piece)
 
-    out = F.when(out.contains("&#"), F.array_join(F.transform(pieces, plain), "")).otherwise(out)
-    return F.replace(out, F.lit("&amp;"), F.lit("&"))
+    return F.replace(F.array_join(F.transform(pieces, plain), ""), F.lit("&amp;"), F.lit("&"))
 
 
 def escape(c: Column) -> Column:
