@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -60,7 +61,7 @@ def _lookup(chosen: np.ndarray) -> np.ndarray:
 
 
 def train_toxicity(
-    documents: DataFrame, labels: DataFrame, sample_rows: int = 12_000, kept_slots: int = 8_192, penalty: float = 1e-3
+    documents: DataFrame, labels: DataFrame, sample_rows: int = 12_000, kept_slots: int = 2_048, penalty: float = 1e-3
 ) -> ToxicityModel:
     """Fit a model on ``documents`` (doc_id, text) marked by ``labels`` (doc_id, toxic).
 
@@ -82,11 +83,11 @@ def train_toxicity(
                 if seen:
                     counts[int(toxic > 0), np.unique(np.concatenate(seen))] += 1
                 rows[int(toxic > 0)] += 1
-        yield pa.RecordBatch.from_pydict({"rows": [rows], "counts": [counts.tobytes()]})
+        yield pa.RecordBatch.from_pydict({"rows": [rows], "counts": [zlib.compress(counts.tobytes(), 1)]})
 
     totals, rows = np.zeros((2, 1 << BITS)), np.zeros(2)
     for part in examples.mapInArrow(count, "rows array<long>, counts binary").collect():
-        totals += np.frombuffer(part["counts"], np.int32).reshape(totals.shape)
+        totals += np.frombuffer(zlib.decompress(part["counts"]), np.int32).reshape(totals.shape)
         rows += part["rows"]
     if rows.min() == 0:
         odds = float(np.log((rows[1] + 0.5) / (rows[0] + 0.5)))
