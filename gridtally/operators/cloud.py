@@ -73,6 +73,29 @@ def summarise_vms(deltas: DataFrame) -> DataFrame:
     ).withColumn("Publisher", F.lit(SUMMARISER_PUBLISHER))
 
 
+def summary_completeness(received: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Received against rebuilt summaries per site and month; a side without rows counts as 0."""
+    measures = {"vms": "NumberOfVMs", "wall": "WallDuration", "cpu": "CpuDuration"}
+    sides = {"received": received, "rebuilt": rebuilt}
+    rows = None
+    for side, table in sides.items():
+        part = table.select("SiteName", "Month", "Year",
+                            *[F.col(c).alias(f"{side}_{name}") for name, c in measures.items()])
+        rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
+    sums = [F.coalesce(F.sum(f"{side}_{name}"), F.lit(0)).cast("bigint").alias(f"{side}_{name}")
+            for name in measures for side in sides]
+    return rows.groupBy("SiteName", "Month", "Year").agg(*sums).select(
+        "SiteName", "Month", "Year", "received_vms", "rebuilt_vms",
+        (F.col("received_vms") - F.col("rebuilt_vms")).alias("vm_difference"),
+        "received_wall", "rebuilt_wall", "received_cpu", "rebuilt_cpu")
+
+
+def combined_summaries(received: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Received and rebuilt monthly summaries in one table; on an equal key the rebuilt row counts."""
+    rows = received.withColumn("_source", F.lit(0)).unionByName(rebuilt.withColumn("_source", F.lit(1)))
+    return keep_last(rows, SUMMARY_KEY, ["_source"]).drop("_source")
+
+
 def backfill_cloud_records(old: DataFrame) -> DataFrame:
     """Upgrade rows stored before measurement columns existed.
 

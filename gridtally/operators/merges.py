@@ -31,16 +31,7 @@ def keep_last(df: DataFrame, key: Sequence[str], order: Sequence[str | Column])
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def merge_keep_first(table: DataFrame, batch: DataFrame, key: Sequence[str],
-                     order: Sequence[str | Column]) -> DataFrame:
-    """Append only new keys: stored rows win, then the earliest batch row."""
-    fresh = keep_first(batch, key, order).join(table.select(*key), list(key), "left_anti")
-    return table.unionByName(fresh.select(*table.columns))
-
-
 def merge_keep_last(table: DataFrame, batch: DataFrame, key: Sequence[str],
                     order: Sequence[str | Column]) -> DataFrame:
-    """Whole-row upsert: the latest batch row replaces a stored one with the same key."""
-    latest = keep_last(batch, key, order)
-    kept = table.join(latest.select(*key), list(key), "left_anti")
-    return kept.unionByName(latest.select(*table.columns))
+    """Whole-row upsert: of stored and new rows with an equal key, NULLs included, the latest by ``order`` stays."""
+    return keep_last(table.unionByName(batch), key, order)

@@ -188,6 +188,12 @@ def gateway_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_gateway_logs(spark, data_dir).stored
 
 
+def unmatched_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why batch jobs are missing from the grid accounts, one row per such event."""
+    return joins.unmatched_events(scheduler_events(spark, data_dir), gateway_submissions(spark, data_dir),
+                                  benchmarks(spark, data_dir))
+
+
 def new_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare_session(spark)
     cols = ["host", "file_name", "line_no", "line"]

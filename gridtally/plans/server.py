@@ -8,10 +8,11 @@ order, winning per key.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions.dn import valid_dn
@@ -20,6 +21,7 @@ from gridtally.operators import cloud as vm
 from gridtally.operators import summaries, validation
 from gridtally.operators.dimensions import build_dimension
 from gridtally.operators.merges import keep_last
+from gridtally.operators.storage import monthly_storage_usage
 from gridtally.session import prepare_session, read_table
 from gridtally.sources import messages as msg
 
@@ -121,38 +123,39 @@ RECORD_PARSERS = {
 XML_RECORD_ELEMENT = {"car": "UsageRecord", "star": "StorageUsageRecord", "aur": "SummaryRecord"}
 
 
-def record_errors(routed: DataFrame, kinds: list[str] | None = None) -> DataFrame:
-    """``(msg_id, record_no, error)`` for every record of the given kinds (all by default)."""
-    out = None
-    for kind in kinds or list(RECORD_PARSERS):
-        part = RECORD_PARSERS[kind](routed).select("msg_id", "record_no", "error")
-        out = part if out is None else out.unionByName(part)
-    return out
+def parse_records(routed: DataFrame, kinds: Iterable[str]) -> dict[str, DataFrame]:
+    """Typed records of each kind, valid or not, with the first error of each."""
+    return {kind: RECORD_PARSERS[kind](routed) for kind in kinds}
 
 
-def message_outcomes(routed: DataFrame, kinds: list[str] | None = None,
-                     authorised: DataFrame | None = None) -> DataFrame:
+def message_outcomes(routed: DataFrame, kinds: list[str] | None = None, allowed: DataFrame | None = None,
+                     parsed: dict[str, DataFrame] | None = None) -> DataFrame:
     """Accept or reject each message whole: first bad record, its error, record count.
 
     An XML document without records is an error; a text message with only a
     header is accepted with no records.  AUR messages are rejected.  With
-    ``authorised`` given, messages not in it are rejected too.
+    ``allowed`` given, messages signed by others are rejected too.  ``parsed``
+    holds the records where they were read before.  Messages and the errors of
+    their records meet in one aggregation on ``msg_id``.
     """
     kinds = kinds or list(RECORD_PARSERS)
-    errs = record_errors(routed, kinds)
-    per_msg = errs.groupBy("msg_id").agg(
-        F.count(F.lit(1)).alias("n_records"),
-        F.min(F.when(F.col("error").isNotNull(), F.struct("record_no", "error"))).alias("_first"),
-    )
-    msgs = routed.where(F.col("kind").isNull() | F.col("kind").isin(kinds))
-    if authorised is not None:
-        ok = authorised.select("msg_id", F.lit(True).alias("_auth"))
-        msgs = msgs.join(ok, ["msg_id"], "left")
+    parsed = parsed or parse_records(routed, kinds)
+    messages = routed.where(F.col("kind").isNull() | F.col("kind").isin(kinds))
+    if allowed is None:
+        messages = messages.withColumn("_auth", F.lit(True))
     else:
-        msgs = msgs.withColumn("_auth", F.lit(True))
-    j = msgs.join(per_msg, ["msg_id"], "left")
-    n = F.coalesce(F.col("n_records"), F.lit(0)).cast("bigint")
-    empty_xml = F.col("kind").isin(*XML_RECORD_ELEMENT) & (n == 0)
+        names = allowed.select(F.col("dn").alias("signer"), F.lit(True).alias("_auth"))
+        messages = messages.join(names, ["signer"], "left")
+    rows = messages.select(
+        "msg_id", F.struct("seq", "signer", "received_at", "kind", "error", "_auth").alias("_m"),
+        F.lit(None).cast("int").alias("record_no"), F.lit(None).cast("string").alias("error"))
+    for records in parsed.values():
+        rows = rows.unionByName(records.select("msg_id", "record_no", "error"), allowMissingColumns=True)
+    j = rows.groupBy("msg_id").agg(
+        F.max("_m").alias("_m"), F.max("record_no").alias("_n"),
+        F.min(F.when(F.col("error").isNotNull(), F.struct("record_no", "error"))).alias("_first"),
+    ).select("msg_id", "_m.*", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("n_records"), "_first")
+    empty_xml = F.col("kind").isin(*XML_RECORD_ELEMENT) & (F.col("n_records") == 0)
     error = (
         F.when(F.col("error").isNotNull(), F.col("error"))
         .when(F.col("kind") == "aur", F.lit("aggregated usage records are not accepted"))
@@ -161,7 +164,7 @@ def message_outcomes(routed: DataFrame, kinds: list[str] | None = None,
         .when(F.col("_auth").isNull(), F.lit("signer not authorised"))
     )
     return j.select(
-        "msg_id", "seq", "signer", "received_at", "kind", n.alias("n_records"),
+        "msg_id", "seq", "signer", "received_at", "kind", "n_records",
         error.isNull().alias("accepted"),
         F.when(F.col("error").isNull() & (F.col("kind") != "aur") & ~empty_xml,
                F.col("_first")["record_no"]).cast("int").alias("first_bad_record"),
@@ -174,62 +177,103 @@ def routed_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     return msg.route(read_table(spark, data_dir, "inbox"))
 
 
-def _authorised(spark: SparkSession, data_dir: str, routed: DataFrame) -> DataFrame:
-    return authorise(routed, allowed_dns(read_table(spark, data_dir, "dn_lists")))
+def allowed_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return allowed_dns(read_table(spark, data_dir, "dn_lists"))
 
 
-def accepted_records(spark: SparkSession, data_dir: str, kinds: list[str]) -> DataFrame:
-    """Valid records of the given kinds from messages that load accepts, with ``received_at``."""
-    routed = routed_inbox(spark, data_dir)
-    outcomes = message_outcomes(routed, kinds, _authorised(spark, data_dir, routed))
-    accepted = outcomes.where("accepted").select("msg_id")
-    parts = []
-    for kind in kinds:
-        parts.append(RECORD_PARSERS[kind](routed).join(accepted, ["msg_id"], "left_semi"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p.select(*out.columns))
-    return out
+def valid_messages_only(records: DataFrame) -> DataFrame:
+    """Records of messages that hold no bad record; a message's records are few and meet in one task."""
+    bad = F.max(F.col("error").isNotNull()).over(Window.partitionBy("msg_id"))
+    return records.withColumn("_bad", bad).where("not _bad").drop("_bad")
 
 
-@dataclass
-class ServerTables:
-    """The central record tables after one load."""
+def accepted_records(spark: SparkSession, data_dir: str, kinds: Iterable[str]) -> DataFrame:
+    """Records of the given kinds from messages that load accepts, each message parsed once."""
+    return accepted_of(parse_records(authorise(routed_inbox(spark, data_dir), allowed_senders(spark, data_dir)), kinds))
 
-    jobs: DataFrame
-    summaries: DataFrame
-    normalised: DataFrame
-    sync: DataFrame
-    cloud: DataFrame
-    cloud_summaries: DataFrame
-    storage: DataFrame
-    group_attributes: DataFrame
 
+def accepted_of(parsed: dict[str, DataFrame]) -> DataFrame:
+    """Records of accepted messages among ``parsed`` ones of allowed senders."""
+    first, *rest = parsed.values()
+    for more in rest:
+        first = first.unionByName(more.select(*first.columns))
+    return valid_messages_only(first)
 
-def upsert_jobs_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    recs = accepted_records(spark, data_dir, ["job", "car"])
-    last = keep_last(recs, JOB_KEY, ARRIVAL)
-    return last.select(
+
+# Parts that tables without a month in their key are stored in.
+STORE_PARTS = 64
+
+
+def _updated(records: DataFrame) -> DataFrame:
+    return records.withColumn("UpdateTime", F.col("received_at").cast("timestamp_ntz"))
+
+
+def _job_rows(records: DataFrame) -> DataFrame:
+    return _updated(records).select(
         *JOB_RECORD_COLUMNS,
         F.year("EndTime").cast("int").alias("EndYear"), F.month("EndTime").cast("int").alias("EndMonth"),
-        F.col("received_at").cast("timestamp_ntz").alias("UpdateTime"),
-    )
+        "UpdateTime", *ARRIVAL)
+
+
+def _sync_rows(records: DataFrame) -> DataFrame:
+    return _updated(records).select(*SYNC_KEY, "NumberOfJobs", "Publisher", "UpdateTime", *ARRIVAL)
+
+
+def _part_of(record_id: str) -> Column:
+    return F.pmod(F.xxhash64(record_id), F.lit(STORE_PARTS)).cast("int")
+
+
+@dataclass(frozen=True)
+class RecordTable:
+    """A central record table: the message kinds that feed it, its key, and the columns it is stored by.
+
+    ``rows`` turns accepted records into the table's rows, which keep their
+    arrival; per key the last one counts.  All rows of a key share a partition.
+    """
+
+    kinds: tuple[str, ...]
+    key: tuple[str, ...]
+    partition: tuple[str, ...]
+    rows: Callable[[DataFrame], DataFrame]
+
+
+RECORD_TABLES = {
+    "jobs": RecordTable(("job", "car"), tuple(JOB_KEY), ("EndYear", "EndMonth"), _job_rows),
+    "summaries": RecordTable(("summary",), tuple(SUMMARY_KEY), ("Year", "Month"), _updated),
+    "normalised_summaries": RecordTable(("normalised",), tuple(NORMALISED_KEY), ("Year", "Month"), _updated),
+    "sync_records": RecordTable(("sync",), tuple(SYNC_KEY), ("Year", "Month"), _sync_rows),
+    "cloud_records": RecordTable(
+        ("cloud",), tuple(vm.CLOUD_KEY), ("MeasurementYear", "MeasurementMonth"),
+        lambda records: _updated(vm.assign_measurement_period(records))),
+    "cloud_summaries": RecordTable(("cloud_summary",), tuple(vm.SUMMARY_KEY), ("Year", "Month"), _updated),
+    "storage_records": RecordTable(
+        ("star",), ("RecordId",), ("Part",), lambda records: records.withColumn("Part", _part_of("RecordId"))),
+    "storage_attributes": RecordTable(
+        ("star",), ("StarRecordID", "AttributeType"), ("Part",),
+        lambda records: msg.star_group_attributes(records).withColumn("Part", _part_of("StarRecordID"))),
+}
+
+
+def record_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A central table as it stands once the whole inbox is loaded."""
+    table = RECORD_TABLES[name]
+    return keep_last(table.rows(accepted_records(spark, data_dir, table.kinds)), table.key, ARRIVAL)
+
+
+def upsert_jobs_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return record_table(spark, data_dir, "jobs").drop(*ARRIVAL)
 
 
 def upsert_summaries_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    recs = accepted_records(spark, data_dir, ["summary"])
-    return keep_last(recs, SUMMARY_KEY, ARRIVAL).withColumn("UpdateTime", F.col("received_at").cast("timestamp_ntz"))
+    return record_table(spark, data_dir, "summaries")
 
 
 def upsert_normalised_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    recs = accepted_records(spark, data_dir, ["normalised"])
-    return keep_last(recs, NORMALISED_KEY, ARRIVAL).withColumn("UpdateTime", F.col("received_at").cast("timestamp_ntz"))
+    return record_table(spark, data_dir, "normalised_summaries")
 
 
 def upsert_sync_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    recs = accepted_records(spark, data_dir, ["sync"])
-    return keep_last(recs, SYNC_KEY, ARRIVAL).select(
-        *SYNC_KEY, "NumberOfJobs", "Publisher", F.col("received_at").cast("timestamp_ntz").alias("UpdateTime"))
+    return record_table(spark, data_dir, "sync_records").drop(*ARRIVAL)
 
 
 def cloud_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,34 +282,32 @@ def cloud_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_cloud_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    snaps = cloud_snapshots(spark, data_dir)
-    return keep_last(snaps, vm.CLOUD_KEY, ARRIVAL).withColumn("UpdateTime", F.col("received_at").cast("timestamp_ntz"))
+    return record_table(spark, data_dir, "cloud_records")
 
 
 def upsert_cloud_summaries_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    recs = accepted_records(spark, data_dir, ["cloud_summary"])
-    return keep_last(recs, vm.SUMMARY_KEY, ARRIVAL)
+    return record_table(spark, data_dir, "cloud_summaries")
 
 
 def upsert_storage_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    recs = accepted_records(spark, data_dir, ["star"])
-    table = keep_last(recs, ["RecordId"], ARRIVAL)
-    attrs = keep_last(msg.star_group_attributes(recs), ["StarRecordID", "AttributeType"], ARRIVAL)
-    return table, attrs
+    return (record_table(spark, data_dir, "storage_records").drop("Part"),
+            record_table(spark, data_dir, "storage_attributes").drop("Part"))
 
 
-def hybrid_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def hybrid_of(jobs: DataFrame, received: DataFrame, prenormalised: DataFrame) -> DataFrame:
     """Whole server summariser: job summaries, then normalised received ones, then pre-normalised."""
-    jobs = upsert_jobs_table(spark, data_dir)
-    received = upsert_summaries_table(spark, data_dir)
-    pre = upsert_normalised_table(spark, data_dir)
     return summaries.hybrid_summaries(
         summaries.summarise_jobs_normalised(jobs),
         summaries.normalise_summaries(received),
-        summaries.prenormalised_rows(pre),
+        summaries.prenormalised_rows(prenormalised),
     )
 
 
+def hybrid_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hybrid_of(upsert_jobs_table(spark, data_dir), upsert_summaries_table(spark, data_dir),
+                     upsert_normalised_table(spark, data_dir))
+
+
 def cloud_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     return vm.vm_usage_deltas(upsert_cloud_table(spark, data_dir))
 
@@ -279,12 +321,14 @@ DIMENSION_COLUMNS = {
 
 
 def dimension_names(tables: list[DataFrame]) -> DataFrame:
+    """``(dimension, name)`` pairs of all lookup columns, each table read once."""
     out = None
     for t in tables:
-        for col, dim in DIMENSION_COLUMNS.items():
-            if col in t.columns:
-                part = t.select(F.lit(dim).alias("dimension"), F.col(col).cast("string").alias("name"))
-                out = part if out is None else out.unionByName(part)
+        pairs = F.array(*[
+            F.struct(F.lit(dim).alias("dimension"), F.col(col).cast("string").alias("name"))
+            for col, dim in DIMENSION_COLUMNS.items() if col in t.columns])
+        part = t.select(F.inline(pairs))
+        out = part if out is None else out.unionByName(part)
     return out
 
 
@@ -340,14 +384,14 @@ def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     routed = routed_inbox(spark, data_dir)
-    out = message_outcomes(routed, authorised=_authorised(spark, data_dir, routed))
+    out = message_outcomes(routed, allowed=allowed_senders(spark, data_dir))
     return out.select("msg_id", "seq", "kind", "accepted", "n_records")
 
 
 def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected messages kept apart with their first error."""
     routed = routed_inbox(spark, data_dir)
-    out = message_outcomes(routed, authorised=_authorised(spark, data_dir, routed))
+    out = message_outcomes(routed, allowed=allowed_senders(spark, data_dir))
     return out.where(~F.col("accepted")).join(routed.select("msg_id", "body"), ["msg_id"])
 
 
@@ -548,6 +592,22 @@ def sync_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.sync_completeness(upsert_sync_table(spark, data_dir), hybrid_table(spark, data_dir))
 
 
+def sync_completeness_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared against held jobs per site and month, over all gateways together."""
+    return sync_completeness(spark, data_dir).groupBy("Site", "Month", "Year").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("declared_jobs", "held_jobs", "difference")])
+
+
+def cloud_summary_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cloud summaries received from each site against those rebuilt from its stored snapshots, by month."""
+    return vm.summary_completeness(upsert_cloud_summaries_table(spark, data_dir), summarise_cloud(spark, data_dir))
+
+
+def summarise_storage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Byte-seconds used per site, storage system, group and month."""
+    return monthly_storage_usage(upsert_storage_table(spark, data_dir)[0])
+
+
 # Reference SQL (DuckDB, over the input tables as views) for the sender list and its use.
 ALLOWED_DNS_SQL = """
 WITH l AS (SELECT list_name, trim(dn) AS dn FROM dn_lists),
