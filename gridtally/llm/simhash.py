@@ -148,6 +148,23 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     return small.select("prints").unionByName(middles.select("prints")).mapInArrow(_linked(max_bits), "a long, b long")
 
 
+def _fingerprints(documents: DataFrame, shingle_words: int, carried: Sequence[str]) -> DataFrame:
+    """``carried`` columns of ``documents`` and the fingerprint ``print`` of each text, as a stored table."""
+    return stored(
+        append_columns(
+            documents.select(*carried, "text"), ["text"], "print long",
+            lambda texts: [[int(np.uint64(fingerprint(t, shingle_words)).view(np.int64)) for t in texts]],
+        ).select(*carried, "print"),
+        "fingerprints",
+    )
+
+
+def _rooted(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``prints`` (distinct ``print``) with ``root``, the same for all fingerprints that links connect."""
+    roots = connected_components(fingerprint_links(prints, max_bits))
+    return prints.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
+
+
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """Per row of ``documents`` (doc_id, text): ``fingerprint`` (16 hex digits) and ``component_id``.
 
@@ -157,17 +174,24 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_bits
     fingerprint zero and link like others.  A null id is never the smallest; it
     is null only where the whole component has none.
     """
-    rows = stored(
-        append_columns(
-            documents.select("doc_id", "text"), ["text"], "print long",
-            lambda texts: [[int(np.uint64(fingerprint(t, shingle_words)).view(np.int64)) for t in texts]],
-        ).select("doc_id", "print"),
-        "fingerprints",
-    )
-    prints = rows.groupBy("print").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(fingerprint_links(prints, max_bits))
-    rooted = prints.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
+    rows = _fingerprints(documents, shingle_words, ["doc_id"])
+    rooted = _rooted(rows.groupBy("print").agg(F.min("doc_id").alias("first_id")), max_bits)
     firsts = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return rows.join(rooted.join(firsts, "root").select("print", "component_id"), "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def without_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """One row of ``documents`` (doc_id, text) for each group of texts that links connect, unchanged.
+
+    It's the row with the smallest id; a row without one stays only where the
+    whole group has none.  Ids may repeat: rows are told apart by a number that
+    is stored with them, so of several rows with the smallest id one stays.
+    """
+    numbered = stored(documents.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    rows = _fingerprints(numbered, shingle_words, ["doc_id", "__row"])
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")
+    rooted = _rooted(rows.groupBy("print").agg(F.min(place).alias("first")), max_bits)
+    kept = rooted.groupBy("root").agg(F.min("first").alias("first")).select(F.col("first")["__row"].alias("__row"))
+    return numbered.join(kept, "__row", "left_semi").select([F.col(f"`{c}`") for c in documents.columns])
