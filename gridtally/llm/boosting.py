@@ -18,21 +18,25 @@ class BoostedTrees:
     start: float = 0.0
     trees: list[list[tuple]] = field(default_factory=list)
 
-    def fit(self, rows: np.ndarray, labels: np.ndarray) -> BoostedTrees:
-        """Fit to ``rows`` (one feature per column) by logistic loss."""
-        share = (labels.sum() + 0.5) / (len(labels) + 1)
+    def fit(self, rows: np.ndarray, labels: np.ndarray, counts: np.ndarray | None = None) -> BoostedTrees:
+        """Fit to ``rows`` (one feature per column) by logistic loss.
+
+        Row ``i`` stands for ``counts[i]`` examples (one by default), of which the share ``labels[i]`` is yes.
+        """
+        counts = np.ones(len(labels)) if counts is None else counts
+        share = ((counts * labels).sum() + 0.5) / (counts.sum() + 1)
         self.start, self.trees = float(np.log(share / (1 - share))), []
         margin = np.full(len(labels), self.start)
         cuts = [np.unique(np.quantile(rows[:, f], np.linspace(0.02, 0.98, 33))) for f in range(rows.shape[1])] if len(rows) else []
         for _ in range(self.rounds if len(rows) else 0):
             chance = 1 / (1 + np.exp(-margin))
             nodes: list[tuple] = []
-            self._grow(nodes, rows, labels - chance, chance * (1 - chance), cuts, np.arange(len(rows)), self.depth)
+            self._grow(nodes, rows, counts * (labels - chance), counts * chance * (1 - chance), counts, cuts, np.arange(len(rows)), self.depth)
             self.trees.append(nodes)
             margin += self._leaf_values(nodes, rows)
         return self
 
-    def _grow(self, nodes, rows, residual, weight, cuts, here, depth) -> int:
+    def _grow(self, nodes, rows, residual, weight, counts, cuts, here, depth) -> int:
         at = len(nodes)
         total, mass = residual[here].sum(), weight[here].sum()
         nodes.append((-1, 0.0, 0, 0, float(self.rate * total / (mass + 1.0))))
@@ -40,15 +44,15 @@ class BoostedTrees:
         for feature, options in enumerate(cuts if depth else ()):
             bins = np.searchsorted(options, rows[here, feature])  # bin b: at or under options[b]
             size = len(options) + 1
-            left = [np.cumsum(np.bincount(bins, w, size))[:-1] for w in (residual[here], weight[here], None)]
+            left = [np.cumsum(np.bincount(bins, w, size))[:-1] for w in (residual[here], weight[here], counts[here])]
             gain = left[0] ** 2 / (left[1] + 1.0) + (total - left[0]) ** 2 / (mass - left[1] + 1.0)
-            gain[(left[2] < self.least_leaf) | (len(here) - left[2] < self.least_leaf)] = -np.inf
+            gain[(left[2] < self.least_leaf) | (counts[here].sum() - left[2] < self.least_leaf)] = -np.inf
             if gain.max(initial=-np.inf) > best:
                 best, choice = gain.max(), (feature, float(options[np.argmax(gain)]))
         if choice:
             feature, cut = choice
             low = rows[here, feature] <= cut
-            args = (rows, residual, weight, cuts)
+            args = (rows, residual, weight, counts, cuts)
             left = self._grow(nodes, *args, here[low], depth - 1)
             right = self._grow(nodes, *args, here[~low], depth - 1)
             nodes[at] = (feature, cut, left, right, 0.0)
