@@ -1,7 +1,8 @@
 """Quality rules: plain limits, then robust outliers among documents of one language and source.
 
 Each group's usual statistics are a minimum-covariance-determinant estimate:
-the centre and covariance of the tightest three quarters of its documents.
+the centre and covariance of the tightest three quarters of its documents,
+drawn towards those of its language, the more so the fewer documents it has.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_rep
 MEASURES = 4
 #: The least standard deviation taken for each, as most documents have none of the last three.
 LEAST_SPREAD = (0.05, 0.06, 0.12, 0.10)
-#: Documents of typical spread that each group is given beforehand, so that a few rows make no sharp estimate.
+#: Documents that each group is given beforehand, so that a few rows make no sharp estimate: ones of typical spread
+#: for a language, ones like those of its language for a source.
 PRIOR_ROWS = 20
 SHARE = 0.75
 STEPS = 3
@@ -100,24 +102,39 @@ def _tightest(levels: pd.DataFrame) -> pd.DataFrame:
     first = np.sum([np.array(x, float) for x in inner["first"]], axis=0) / n
     second = np.sum([np.array(x, float) for x in inner["second"]], axis=0).reshape(MEASURES, MEASURES) / n
     least = np.diag(np.square(LEAST_SPREAD))
-    spread = (second - np.outer(first, first)) * _consistency(min(n / total, 0.999)) * n + PRIOR_ROWS * 4 * least
+    centre, prior = centre + first, 4 * least
+    if levels["wider_centre"].iloc[0] is not None:
+        centre = (n * centre + PRIOR_ROWS * np.array(levels["wider_centre"].iloc[0], float)) / (n + PRIOR_ROWS)
+        prior = np.linalg.inv(np.array(levels["wider_inverse"].iloc[0], float).reshape(MEASURES, MEASURES)) - least
+    spread = (second - np.outer(first, first)) * _consistency(min(n / total, 0.999)) * n + PRIOR_ROWS * prior
     inverse = np.linalg.inv(spread / (n + PRIOR_ROWS) + least)
     return pd.DataFrame({
-        "group": [levels["group"].iloc[0]], "centre": [(centre + first).tolist()], "inverse": [inverse.ravel().tolist()],
+        "group": [levels["group"].iloc[0]], "centre": [centre.tolist()], "inverse": [inverse.ravel().tolist()],
+        "wider_centre": [levels["wider_centre"].iloc[0]], "wider_inverse": [levels["wider_inverse"].iloc[0]],
     })
 
 
-def usual_statistics(rows: DataFrame) -> DataFrame:
+def usual_statistics(rows: DataFrame, wider: DataFrame | None = None) -> DataFrame:
     """Per ``group`` of ``rows`` (group, measures): ``centre`` and ``inverse`` covariance of its tightest part.
 
+    With ``wider``, the same for wider groups, ``rows`` also name the ``wider_group``
+    of each group, and estimates are drawn towards its own as by ``PRIOR_ROWS`` more documents.
+
     Starts from medians and quartiles.  Each step then measures all rows, sums
     them by level of distance in one aggregation, and refits on the nearest
     three quarters, which never raises the determinant beyond the width of a level.
     """
     quartiles = [F.percentile_approx(F.col("measures")[i], [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in range(MEASURES)]
     spread = [F.greatest((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, F.lit(LEAST_SPREAD[i])) for i in range(MEASURES)]
-    found = rows.groupBy("group").agg(*quartiles).select(
-        "group", F.array(*[F.col(f"q{i}")[1] for i in range(MEASURES)]).alias("centre"),
+    if wider is None:
+        groups = rows.groupBy("group").agg(*quartiles).withColumns({c: F.lit(None).cast("array<double>") for c in ("wider_centre", "wider_inverse")})
+        middle = [F.col(f"q{i}")[1] for i in range(MEASURES)]
+    else:
+        named = wider.select(F.col("group").alias("wider_group"), F.col("centre").alias("wider_centre"), F.col("inverse").alias("wider_inverse"))
+        groups = rows.groupBy("group").agg(*quartiles, F.count("*").alias("n"), F.first("wider_group").alias("wider_group")).join(named, "wider_group")
+        middle = [(F.col("n") * F.col(f"q{i}")[1] + PRIOR_ROWS * F.col("wider_centre")[i]) / (F.col("n") + PRIOR_ROWS) for i in range(MEASURES)]
+    found = groups.select(
+        "group", "wider_centre", "wider_inverse", F.array(*middle).alias("centre"),
         F.array(*[1 / (spread[i] * spread[i]) if i == j else F.lit(0.0) for i in range(MEASURES) for j in range(MEASURES)]).alias("inverse"),
     )
     for _ in range(STEPS):
@@ -128,35 +145,35 @@ def usual_statistics(rows: DataFrame) -> DataFrame:
             .withColumn("level", F.floor(8 * F.log2(_distance("measures", "centre", "inverse") + 1e-3)).cast("int"))
             .groupBy("group", "level")
             .agg(
-                F.count("*").alias("n"), F.first("centre").alias("centre"),
+                F.count("*").alias("n"), *[F.first(c).alias(c) for c in ("centre", "wider_centre", "wider_inverse")],
                 F.array(*[F.sum(x) for x in off]).alias("first"),
                 F.array(*[F.sum(x * y) for x in off for y in off]).alias("second"),
             )
         )
-        found = sums.groupBy("group").applyInPandas(_tightest, "group string, centre array<double>, inverse array<double>")
-    return stored(found, "usual-statistics")
+        found = sums.groupBy("group").applyInPandas(
+            _tightest, "group string, centre array<double>, inverse array<double>, wider_centre array<double>, wider_inverse array<double>"
+        )
+    return stored(found.select("group", "centre", "inverse"), "usual-statistics")
 
 
-def judge_quality(documents: DataFrame, cutoff: float = 25.0, least_rows: int = 200) -> DataFrame:
+def judge_quality(documents: DataFrame, cutoff: float = 25.0) -> DataFrame:
     """Per row of ``documents`` (doc_id, text, lang, source): its counts, whether the plain rules or the outlier test reject it.
 
     ``base_failed``: under 10 words, or over a fifth of them in phrases of five
     words found more than once.  ``distance`` is the squared Mahalanobis
     distance to the usual statistics of documents of its language and source;
-    over ``cutoff`` it's an outlier (the default leaves out one in 20,000 normal vectors).  Sources with under ``least_rows``
-    documents in a language are taken together; a null language or source
-    counts as one of its own.  ``kept``: neither applies.  A null text has no words.
+    over ``cutoff`` it's an outlier (the default leaves out one in 20,000 normal vectors).  Every source has
+    statistics of its own in each language; a null language or source counts as
+    one of its own.  ``kept``: neither applies.  A null text has no words.
     """
     counted = append_columns(
         documents.select("doc_id", "text", "lang", "source"), ["text"], f"{COUNTS}, measures array<double>", _count
     ).drop("text")
     lang, source = (F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")) for c in ("lang", "source"))
     rows = stored(counted.select("*", lang.alias("lang_key"), source.alias("source_key")).drop("lang", "source"), "document-counts")
-    sizes = rows.groupBy("lang_key", "source_key").count()
-    keyed = rows.join(sizes, ["lang_key", "source_key"]).withColumn(
-        "group", F.when(F.col("count") < least_rows, F.col("lang_key")).otherwise(F.concat_ws("\n", "lang_key", "source_key"))
-    )
-    usual = usual_statistics(keyed.select("group", "measures"))
+    keyed = rows.withColumn("group", F.concat_ws("\n", "lang_key", "source_key"))
+    languages = usual_statistics(rows.select(F.col("lang_key").alias("group"), "measures"))
+    usual = usual_statistics(keyed.select("group", F.col("lang_key").alias("wider_group"), "measures"), languages)
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return (
         keyed.join(usual, "group")
