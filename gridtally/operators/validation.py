@@ -36,18 +36,17 @@ def attribute_from_fqan(df: DataFrame, keep_without_fqan: bool = True) -> DataFr
     return df
 
 
-def validate_jobs(jobs: DataFrame, as_of: datetime, own_export: bool = False) -> DataFrame:
+def validate_jobs(jobs: DataFrame, as_of: datetime) -> DataFrame:
     """Job rules: end not before start, end at most two days after ``as_of``, level and type together.
 
     The type is folded to ``HEPSPEC`` or ``si2k``; with neither given the job
-    gets ``('custom', 1)``.  With ``own_export`` that pair is accepted too, so that
-    jobs exported from here are read back unchanged.
+    gets ``('custom', 1)``, which is valid input too: exported jobs carry it.
     """
     limit = F.lit(as_of + FUTURE_ALLOWANCE).cast("timestamp_ntz")
     t = F.col("ServiceLevelType")
     level = F.col("ServiceLevel")
     no_type = t.isNull() | (t == "None")
-    custom = (t == "custom") & (level == 1) & F.lit(own_export)
+    custom = (t == "custom") & (level == 1)
     df = _add_error(jobs, F.when(F.col("EndTime") < F.col("StartTime"), F.lit("EndTime is before StartTime")))
     df = _add_error(df, F.when(F.col("EndTime") > limit, F.lit("EndTime is in the future")))
     df = _add_error(df, F.when(level.isNull() & ~no_type, F.lit("level type given without a level")))

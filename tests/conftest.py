@@ -29,9 +29,3 @@ def data_root():
 @pytest.fixture(scope="session")
 def sf001(data_root):
     return os.path.join(data_root, "sf0.01")
-
-
-def lines_df(spark, rows, lrms="PBS", host="lrms.example", site="SITE-1"):
-    """Log lines as the scheduler table holds them, numbered from 1 in one file."""
-    data = [(site, host, lrms, "/logs/a", i + 1, line) for i, line in enumerate(rows)]
-    return spark.createDataFrame(data, "site string, host string, lrms string, file_name string, line_no bigint, line string")

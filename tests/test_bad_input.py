@@ -4,7 +4,7 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
-from conftest import lines_df
+from log_lines import lines_df
 from pyspark.sql import functions as F
 from test_parsers import HTCONDOR, LSF, PBS, SGE, SLURM
 

@@ -96,3 +96,16 @@ def test_one_bad_record_rejects_its_message(spark):
     recs = {r.LocalJobId: r for r in server.text_job_records(routed).collect()}
     assert (recs["1"].ServiceLevelType, recs["1"].ServiceLevel, recs["1"].Processors) == ("custom", Decimal("1.000"), 0)
     assert (recs["4"].VO, recs["4"].VOGroup, recs["4"].VORole) == ("vo", "/vo/grp", "Role=x")
+
+
+def test_exported_jobs_without_a_benchmark_are_read_back(spark):
+    job = _job(datetime(2024, 1, 1, 0, 0, 1), 10, "custom", "1")
+    jobs = spark.createDataFrame([job], JOB_SCHEMA).withColumns({"EndYear": F.lit(2024), "EndMonth": F.lit(1)})
+    group, order = ["Site", "EndYear", "EndMonth"], ["LocalJobId"]
+    for exported, parse in ((export.export_text(jobs, "job", group, order), server.text_job_records),
+                            (export.export_car(jobs, datetime(2024, 2, 1), group, order), server.car_job_records)):
+        inbox = exported.select("msg_id", F.lit(1).cast("bigint").alias("seq"), F.lit("s").alias("signer"), "body",
+                                F.lit(None).cast("timestamp_ntz").alias("received_at"))
+        row = parse(msg.route(inbox)).first()
+        assert row.error is None and (row.ServiceLevelType, row.ServiceLevel) == ("custom", Decimal("1.000"))
+        assert (row.Site, row.LocalJobId, row.WallDuration) == ("S", "j1", 10)

@@ -1,6 +1,6 @@
 from datetime import datetime
 
-from conftest import lines_df
+from log_lines import lines_df
 
 from gridtally.sources import gateway, scheduler
 
