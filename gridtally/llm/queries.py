@@ -7,8 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtally.llm.centroids import cluster_vectors
+from gridtally.llm.divergence import audit_sources
 from gridtally.llm.neighbours import nearest_neighbours
 from gridtally.llm.packing import pack_documents
+from gridtally.llm.pages import extract_main_text
 from gridtally.llm.personal import BASE_KINDS, find_personal_data, train_span_model
 from gridtally.llm.pieces import encode_documents, read_vocabulary
 from gridtally.llm.quality import judge_quality
@@ -118,3 +121,20 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     words = F.trim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), r"[ \t-\r]+", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).select("page_id", "url", "text", "n_chars")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the vocabulary of each source lies from the others of its language, and the terms that set it apart."""
+    return audit_sources(read_table(spark, data_dir, "documents")).select(
+        "lang", "source", "part", "item", "value", "rank")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's cluster among 40, after five rounds of k-means."""
+    return cluster_vectors(read_table(spark, data_dir, "embeddings"))
