@@ -16,6 +16,13 @@ from pyspark.sql import functions as F
 # Si2k units per HEPSPEC unit.
 SI2K_PER_HEPSPEC = 250
 
+# Types of summary columns that aren't strings.
+_TYPES = {
+    "Month": "int", "Year": "int", "NodeCount": "int", "Processors": "int", "ServiceLevel": "decimal(10,3)",
+    "EarliestEndTime": "timestamp_ntz", "LatestEndTime": "timestamp_ntz", "WallDuration": "bigint",
+    "CpuDuration": "bigint", "NormalisedWallDuration": "bigint", "NormalisedCpuDuration": "bigint",
+    "NumberOfJobs": "bigint"}
+
 USER_KEY = ["Site", "Month", "Year", "GlobalUserName", "VO", "VOGroup", "VORole", "SubmitHost",
             "NodeCount", "Processors"]
 LEVEL_KEY = ["ServiceLevelType", "ServiceLevel"]
@@ -26,6 +33,7 @@ NORMALISED_RECEIVED_KEY = USER_KEY
 
 HYBRID_COLUMNS = HYBRID_KEY + ["EarliestEndTime", "LatestEndTime", "WallDuration", "CpuDuration",
                                "NormalisedWallDuration", "NormalisedCpuDuration", "NumberOfJobs"]
+HYBRID_SCHEMA = ", ".join(f"{c} {_TYPES.get(c, 'string')}" for c in HYBRID_COLUMNS)
 SITE_SUMMARY_COLUMNS = SITE_SUMMARY_KEY + ["EarliestEndTime", "LatestEndTime", "WallDuration",
                                            "CpuDuration", "NumberOfJobs"]
 
@@ -100,10 +108,7 @@ def prenormalised_rows(normalised: DataFrame) -> DataFrame:
 
 
 def _typed_hybrid(df: DataFrame) -> DataFrame:
-    types = {"Month": "int", "Year": "int", "NodeCount": "int", "Processors": "int",
-             "ServiceLevel": "decimal(10,3)", "WallDuration": "bigint", "CpuDuration": "bigint",
-             "NormalisedWallDuration": "bigint", "NormalisedCpuDuration": "bigint", "NumberOfJobs": "bigint"}
-    return df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in HYBRID_COLUMNS])
+    return df.select(*[F.col(c).cast(_TYPES.get(c, "string")).alias(c) for c in HYBRID_COLUMNS])
 
 
 def hybrid_summaries(job_summaries: DataFrame, received: DataFrame, prenormalised: DataFrame) -> DataFrame:

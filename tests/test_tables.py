@@ -3,10 +3,15 @@
 from datetime import datetime
 from pathlib import Path
 
+import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
 from gridtally.operators import cloud
 from gridtally.operators.storage import monthly_storage_usage
 from gridtally.plans import server, tables
 from gridtally.sources import messages as msg
+from gridtally.sources.versions import latest_version, read_stored, replace_partitions
 
 INBOX = "msg_id string, seq bigint, signer string, body string, received_at timestamp_ntz"
 SENDER = "/C=XX/CN=made-up sender"
@@ -22,8 +27,8 @@ def _job_message(seq, received, *jobs, signer=SENDER):
 JANUARY, FEBRUARY = 1705000000, 1707500000
 
 
-def _files(path, month):
-    return sorted(p.name for p in Path(path, "jobs", "EndYear=2024", f"EndMonth={month}").glob("*.parquet"))
+def _files(jobs, month):
+    return sorted(f for f in jobs.inputFiles() if f"/EndYear=2024/EndMonth={month}/" in f)
 
 
 def test_load_merges_touched_months_and_publishes_once(spark, tmp_path):
@@ -38,7 +43,7 @@ def test_load_merges_touched_months_and_publishes_once(spark, tmp_path):
         tables.load_batch(msg.route(spark.createDataFrame(rows, INBOX)), allowed, store, batch, ["jobs"])
 
     def jobs():
-        return spark.read.parquet(f"{store}/jobs")
+        return read_stored(spark, f"{store}/jobs", tables.table_schema(spark, "jobs"))
 
     def held():
         return {(r.LocalJobId, r.WallDuration) for r in jobs().collect()}
@@ -49,10 +54,10 @@ def test_load_merges_touched_months_and_publishes_once(spark, tmp_path):
     assert rejected == {"m2": "signer not authorised", "m3": "invalid bigint value in field WallDuration"}
     tables.publish_updates(jobs(), store, datetime(2024, 4, 1))
 
-    january, february = _files(store, 1), _files(store, 2)
+    january, february = _files(jobs(), 1), _files(jobs(), 2)
     load(second, "2")
     assert held() == {("a", 20), ("b", 30)}
-    assert _files(store, 1) == january and _files(store, 2) != february
+    assert _files(jobs(), 1) == january and _files(jobs(), 2) != february
     load(first, "1")  # a batch loaded again doesn't undo later ones
     assert held() == {("a", 20), ("b", 30)}
 
@@ -74,7 +79,33 @@ def test_merge_treats_null_keys_as_equal(spark, tmp_path):
     tables.merge_rows(table, spark.createDataFrame([("a", None, 1, 2024, 1, 1)], schema), path)
     tables.merge_rows(table, spark.createDataFrame([("a", None, 2, 2024, 2, 1), ("a", 1, 3, 2024, 2, 2)], schema), path)
     tables.merge_rows(table, spark.createDataFrame([], schema), path)
-    assert sorted(r.v for r in spark.read.parquet(path).collect()) == [2, 3]
+    stored = read_stored(spark, path, StructType.fromDDL(schema))
+    assert sorted(r.v for r in stored.collect()) == [2, 3]
+
+
+def test_merge_that_breaks_off_leaves_the_table_readable(spark, tmp_path):
+    """Every version stays readable; a failed write shows nothing, and months without rows go."""
+    schema = StructType.fromDDL("k string, v int, Year int, Month int")
+    path = str(tmp_path / "t")
+
+    def held(version=None):
+        return sorted(tuple(r) for r in read_stored(spark, path, schema, version).collect())
+
+    def write(rows, **options):
+        replace_partitions(spark.createDataFrame(rows, schema), path, ("Year", "Month"), **options)
+
+    assert held() == [] and latest_version(spark, path) == 0
+    write([("a", 1, 2024, 1), ("b", 1, 2024, 2)])
+    broken = spark.createDataFrame([("a", 2, 2024, 1), ("b", 2, 2024, 2)], schema).withColumn(
+        "v", F.when(F.col("Month") == 2, F.raise_error(F.lit("made to fail"))).otherwise(F.col("v")).cast("int"))
+    with pytest.raises(Exception, match="made to fail"):
+        replace_partitions(broken, path, ("Year", "Month"))
+    assert held() == [("a", 1, 2024, 1), ("b", 1, 2024, 2)] and latest_version(spark, path) == 1
+    write([("c", 3, 2024, 2)], emptied=[(2024, 1), (2024, 2)])
+    assert held() == [("c", 3, 2024, 2)]
+    write([], emptied=[(2024, 2)])
+    assert held() == [] and latest_version(spark, path) == 3
+    assert held(1) == [("a", 1, 2024, 1), ("b", 1, 2024, 2)]
 
 
 def test_storage_usage_is_split_by_month(spark):
