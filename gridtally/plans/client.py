@@ -39,9 +39,17 @@ class LogIngest:
     errors: DataFrame        # per-file counts per error message
 
 
-def _new_lines(lines: DataFrame, ledger: DataFrame, reparse: bool) -> tuple[DataFrame, DataFrame]:
+def _kept(rows: DataFrame, store: str | None, name: str) -> DataFrame:
+    """``rows`` as stored under ``store``, so that nothing is read or parsed twice; as they are without one."""
+    if store is None:
+        return rows
+    rows.write.mode("overwrite").parquet(f"{store}/{name}")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{store}/{name}")
+
+
+def _new_lines(lines: DataFrame, ledger: DataFrame, reparse: bool, store: str | None) -> tuple[DataFrame, DataFrame]:
     digests = logfiles.file_digests(lines)
-    fresh = logfiles.new_files(digests, ledger, reparse)
+    fresh = _kept(logfiles.new_files(digests, ledger, reparse), store, "new_files")
     # One row per file: adaptive execution broadcasts it when small, without computing the digests twice.
     chosen = lines.join(fresh.select("host", "file_name"), ["host", "file_name"], "left_semi")
     return chosen, fresh
@@ -67,15 +75,19 @@ def _report(rows: DataFrame, fresh: DataFrame) -> tuple[DataFrame, DataFrame, Da
     return per_file, ledger, errors
 
 
-def ingest_scheduler_logs(spark: SparkSession, data_dir: str, reparse: bool = False) -> LogIngest:
-    """Read new scheduler files, parse each line by its format, keep the first event per key."""
+def ingest_scheduler_logs(spark: SparkSession, data_dir: str, reparse: bool = False,
+                          store: str | None = None) -> LogIngest:
+    """Read new scheduler files, parse each line by its format, keep the first event per key.
+
+    With ``store`` the parsed rows, the events and the ledger rows are stored there.
+    """
     prepare_session(spark)
     lines = read_table(spark, data_dir, "scheduler_logs")
-    chosen, fresh = _new_lines(lines, read_table(spark, data_dir, "file_ledger"), reparse)
-    rows = parse_scheduler_lines(chosen, read_table(spark, data_dir, "host_factors"))
-    stored = events_from_rows(rows)
+    chosen, fresh = _new_lines(lines, read_table(spark, data_dir, "file_ledger"), reparse, store)
+    rows = _kept(parse_scheduler_lines(chosen, read_table(spark, data_dir, "host_factors")), store, "parsed")
+    stored = _kept(events_from_rows(rows), store, "events")
     per_file, ledger, errors = _report(rows, fresh)
-    return LogIngest(rows, stored, ledger, per_file, errors)
+    return LogIngest(rows, stored, _kept(ledger, store, "ledger"), per_file, errors)
 
 
 def events_from_rows(rows: DataFrame) -> DataFrame:
@@ -85,15 +97,16 @@ def events_from_rows(rows: DataFrame) -> DataFrame:
     return first.select(*[F.col(n).cast(t).alias(n) for n, t in EVENT_COLUMNS])
 
 
-def ingest_gateway_logs(spark: SparkSession, data_dir: str, reparse: bool = False) -> LogIngest:
-    """Read new gateway files into submissions with validity windows, one per key."""
+def ingest_gateway_logs(spark: SparkSession, data_dir: str, reparse: bool = False,
+                        store: str | None = None) -> LogIngest:
+    """Read new gateway files into submissions with validity windows, one per key; ``store`` as for scheduler logs."""
     prepare_session(spark)
     lines = read_table(spark, data_dir, "gateway_logs")
-    chosen, fresh = _new_lines(lines, read_table(spark, data_dir, "file_ledger"), reparse)
-    rows = gateway.parse_blah(chosen)
-    stored = submissions_from_rows(rows)
-    per_file, ledger, errors = _report(rows.withColumn("outcome", F.col("outcome")), fresh)
-    return LogIngest(rows, stored, ledger, per_file, errors)
+    chosen, fresh = _new_lines(lines, read_table(spark, data_dir, "file_ledger"), reparse, store)
+    rows = _kept(gateway.parse_blah(chosen), store, "parsed")
+    stored = _kept(submissions_from_rows(rows), store, "submissions")
+    per_file, ledger, errors = _report(rows, fresh)
+    return LogIngest(rows, stored, _kept(ledger, store, "ledger"), per_file, errors)
 
 
 def submissions_from_rows(rows: DataFrame) -> DataFrame:

@@ -53,6 +53,10 @@ SLURM_MEMORY_UNITS = {"K": 0, "M": 1, "G": 2, "T": 3, "P": 4}
 LSF_TOKEN = r'"[^"]*+(?:""[^"]*+)*+"|-?[0-9]++(?:[.][0-9]*+)?'
 
 
+# A column that parsers pass on untouched.
+CARRIED = "_carried"
+
+
 def _first_error(*rules: tuple[Column, str]) -> Column:
     """The message of the first rule whose condition is true, else NULL."""
     expr = None
@@ -87,6 +91,8 @@ def _finish(df: DataFrame, ignored: Column, error: Column, values: dict[str, Col
         cols.append(F.when(parsed, values[name]).cast(type_).alias(name))
     for name, col in (extra or {}).items():
         cols.append(F.when(parsed, col).alias(name))
+    if CARRIED in staged.columns:
+        cols.append(F.col(CARRIED))
     return emit(staged, cols)
 
 
@@ -406,15 +412,28 @@ def parse_by_format(lines: DataFrame, fmt: str) -> DataFrame:
     return PARSERS[fmt](lines.where(F.col("lrms") == fmt))
 
 
+_RESULT = [("outcome", "string"), ("error", "string"), *EVENT_COLUMNS, ("exec_host", "string")]
+
+
 def parse_configured(lines: DataFrame) -> DataFrame:
-    """Parse every line by its configured format (SGE keeps ``exec_host``)."""
-    out = None
-    for fmt in PARSERS:
-        part = parse_by_format(lines, fmt)
-        if "exec_host" not in part.columns:
-            part = part.withColumn("exec_host", F.lit(None).cast("string"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    """Parse every line by its configured format, in one pass (SGE keeps ``exec_host``).
+
+    Each format's parser sees its own lines and NULL in place of others, whose
+    results it passes on.  Lines of an unknown format give no row.
+    """
+    none = F.lit(None).cast("struct<" + ", ".join(f"{n}: {t}" for n, t in _RESULT) + ">")
+    rows = lines.select("site", "host", "file_name", "line_no", F.struct("lrms", "line", none.alias("result")).alias(CARRIED))
+    carried = F.col(CARRIED)
+    for fmt, parse in PARSERS.items():
+        own = carried["lrms"] == fmt
+        parsed = parse(rows.withColumn("line", F.when(own, carried["line"])))
+        result = F.struct(*[F.col(n) if n in parsed.columns else F.lit(None).cast(t).alias(n) for n, t in _RESULT])
+        rows = parsed.select(
+            F.col("Site").alias("site"), "host", "file_name", "line_no",
+            F.struct(carried["lrms"].alias("lrms"), F.when(~own, carried["line"]).alias("line"),
+                     F.when(own, result).otherwise(carried["result"]).alias("result")).alias(CARRIED))
+    return rows.where(carried["result"].isNotNull()).select(
+        F.col("site").alias("Site"), "host", "file_name", "line_no", f"{CARRIED}.result.*")
 
 
 __all__ = [
