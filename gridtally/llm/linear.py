@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 
@@ -48,3 +48,37 @@ def fit_logistic(
         ahead = moved + (step - 1) / (step + 2) * (moved - weights)
         weights = moved
     return weights[:-1], float(weights[-1])
+
+
+def minimise(
+    slope: Callable[[np.ndarray], tuple[float, np.ndarray]], width: int, steps: int = 60, kept: int = 10, enough: float = 1e-4
+) -> np.ndarray:
+    """The lowest point of a convex function, whose value and gradient ``slope`` gives, by limited-memory BFGS from zero.
+
+    Stops once the gradient has shrunk to ``enough`` of what it was at first.
+    """
+    at = np.zeros(width)
+    value, gradient = slope(at)
+    first, moves = np.linalg.norm(gradient), []
+    for _ in range(steps):
+        if np.linalg.norm(gradient) <= enough * first:
+            break
+        way, shares = gradient.copy(), []
+        for moved, turned, product in reversed(moves):
+            shares.append(moved @ way / product)
+            way -= shares[-1] * turned
+        way *= moves[-1][2] / (moves[-1][1] @ moves[-1][1]) if moves else 1.0 / max(first, 1e-12)
+        for (moved, turned, product), share in zip(moves, reversed(shares)):
+            way += (share - turned @ way / product) * moved
+        length = 1.0
+        while True:
+            ahead = at - length * way
+            new_value, new_gradient = slope(ahead)
+            if new_value <= value - 1e-4 * length * (gradient @ way) or length < 1e-6:
+                break
+            length /= 2
+        moved, turned = ahead - at, new_gradient - gradient
+        if moved @ turned > 1e-14:
+            moves = [*moves[1 - kept:], (moved, turned, moved @ turned)]
+        at, value, gradient = ahead, new_value, new_gradient
+    return at

@@ -12,15 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.llm.columns import append_columns
-from gridtally.llm.linear import fit_logistic, slots_of
+from gridtally.llm.linear import minimise, slots_of
 from gridtally.llm.storage import stored
 
 #: Bytes per n-gram.  Long ones hold a word's start with the space before it.
 SIZES = (4, 6, 8)
 #: Hash slots, as a power of two.
 BITS = 20
-#: Tasks that look at the training texts; each sends one table of counts to the driver.
-TRAINING_TASKS = 6
 
 
 @dataclass(frozen=True)
@@ -61,19 +59,21 @@ def _lookup(chosen: np.ndarray) -> np.ndarray:
 
 
 def train_toxicity(
-    documents: DataFrame, labels: DataFrame, sample_rows: int = 12_000, kept_slots: int = 2_048, penalty: float = 1e-3
+    documents: DataFrame, labels: DataFrame, sample_rows: int = 12_000, kept_slots: int = 8_192, penalty: float = 1e-3
 ) -> ToxicityModel:
     """Fit a model on ``documents`` (doc_id, text) marked by ``labels`` (doc_id, toxic).
 
-    It learns from at most ``sample_rows`` labelled documents, chosen by a hash
+    Spark tasks work out each step over the stored examples; the driver holds
+    only the weights.  It learns from at most ``sample_rows`` labelled documents, chosen by a hash
     of their ids; rows without an id or a label don't take part.  With no
     labelled row, or one class alone, every text gets the share of toxic rows
     (0.5 without any).
     """
+    tasks = documents.sparkSession.sparkContext.defaultParallelism
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    examples = stored(texts.select("text", F.col("toxic").cast("int").alias("toxic")).repartition(TRAINING_TASKS), "toxicity-sample")
+    examples = stored(texts.select("text", F.col("toxic").cast("int").alias("toxic")).repartition(tasks), "toxicity-sample")
 
     def count(batches):
         counts, rows = np.zeros((2, 1 << BITS), np.int32), [0, 0]
@@ -105,17 +105,33 @@ def train_toxicity(
                 "toxic": batch.column("toxic"),
             })
 
-    table = examples.mapInArrow(design, "slots binary, value double, toxic int").toPandas()
-    slots = [np.frombuffer(x, np.int32) for x in table["slots"]]
-    sizes = np.array([len(x) for x in slots])
-    features = np.concatenate(slots)
+    designed = stored(examples.mapInArrow(design, "slots binary, value double, toxic int"), "toxicity-features")
     scale = ratio[chosen.astype(np.int64)]
-    weights, intercept = fit_logistic(
-        np.repeat(np.arange(len(sizes)), sizes), features,
-        np.repeat(table["value"].to_numpy(), sizes) * scale[features],
-        (table["toxic"].to_numpy() > 0).astype(float), len(chosen), penalty,
-    )
-    return ToxicityModel(chosen, weights * scale, intercept)
+    weights = minimise(lambda at: _slope(designed, scale, at, penalty, int(rows.sum())), len(chosen) + 1)
+    return ToxicityModel(chosen, weights[:-1] * scale, float(weights[-1]))
+
+
+def _slope(designed: DataFrame, scale: np.ndarray, weights: np.ndarray, penalty: float, count: int) -> tuple[float, np.ndarray]:
+    """Mean logistic loss with a ridge penalty, and its gradient, of ``weights`` (the last one is the intercept)."""
+    pull = weights[:-1] * scale
+
+    def run(batches):
+        loss, gradient = 0.0, np.zeros(len(weights))
+        for batch in batches:
+            for slots, value, toxic in zip(*(batch.column(i).to_pylist() for i in range(3))):
+                found = np.frombuffer(slots, np.int32)
+                margin = weights[-1] + value * pull[found].sum()
+                wanted = float(toxic > 0)
+                loss += np.logaddexp(0.0, margin) - wanted * margin
+                error = 0.5 * (1.0 + np.tanh(margin / 2)) - wanted
+                gradient[found] += error * value
+                gradient[-1] += error
+        yield pa.RecordBatch.from_pydict({"loss": [float(loss)], "gradient": [gradient.tobytes()]})
+
+    parts = designed.mapInArrow(run, "loss double, gradient binary").collect()
+    gradient = sum(np.frombuffer(p["gradient"]) for p in parts) / count
+    gradient[:-1] = gradient[:-1] * scale + penalty * weights[:-1]
+    return sum(p["loss"] for p in parts) / count + penalty / 2 * float(weights[:-1] @ weights[:-1]), gradient
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gridtally.llm.centroids import cluster_vectors, reassign
 from gridtally.llm.divergence import audit_sources, shares
+from gridtally.llm.linear import minimise
 from gridtally.llm.pages import extract_main_text, main_text, surges_and_dives
 from gridtally.llm.termcounts import chunks, count_terms
 
@@ -127,3 +128,10 @@ def test_bounds_spare_distances():
     assert reassign(vectors, [first], *state) == 4
     assert reassign(vectors, [first, first + 400, first], *state) == 0
     assert reassign(vectors, [first, first + 600], *state) == 4 and state[0].tolist() == [0, 0, 0, 0]
+
+
+def test_minimise_finds_the_lowest_point():
+    """A stretched bowl, whose lowest point is known."""
+    scale, lowest = np.array([1.0, 100.0, 0.01]), np.array([3.0, -2.0, 1.0])
+    found = minimise(lambda x: (float(scale @ (x - lowest) ** 2 / 2), scale * (x - lowest)), 3, enough=1e-9)
+    assert np.allclose(found, lowest, atol=1e-4)
