@@ -14,6 +14,24 @@ _VALUE = r"\s*=\s*(?:\"([^\"]*)\"|'([^']*)')"  # an attribute's value, in either
 _REFERENCE = "^&#(?:([0-9]{1,7})|x([0-9A-Fa-f]{1,6}));"
 
 
+_CDATA = r"(?s)^<!\[CDATA\[(.*)\]\]>$"
+
+
+def plain(body: Column) -> Column:
+    """A document without comments and processing instructions, its CDATA sections written as escaped text.
+
+    What looks like one of them inside another is left to that one.  Documents
+    that hold none, nearly all, are passed on as they are.
+    """
+    pieces = F.regexp_extract_all(body, F.lit(r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>|[^<]++|<"), F.lit(0))
+
+    def piece(p: Column) -> Column:
+        return F.when(p.startswith("<!--") | p.startswith("<?"), "").when(
+            p.startswith("<![CDATA["), escape(F.regexp_extract(p, _CDATA, 1))).otherwise(p)
+
+    return F.when(body.contains("<!") | body.contains("<?"), F.array_join(F.transform(pieces, piece), "")).otherwise(body)
+
+
 def records(body: Column, name: str) -> Column:
     """Array of the ``<name>...</name>`` (or self-closed) fragments in a document."""
     pat = rf"(?s)<{_P}{name}(?:\s[^>]*)?(?:/>|>.*?</{_P}{name}\s*>)"
@@ -83,7 +101,7 @@ def elements_with_attr(fragment: Column, name: str, attr: str) -> Column:
 
 def root_namespace(body: Column) -> Column:
     """Namespace URI bound to the root element's prefix (or the default one)."""
-    doc = F.regexp_replace(body, r"^\s*(<\?xml[^>]*\?>)?\s*", "")
+    doc = F.regexp_replace(body, r"(?s)^(?:\s++|<\?.*?\?>|<!--.*?-->)*+", "")
     prefix = F.regexp_extract(doc, r"^<(?:([A-Za-z_][\w.-]*):)?[A-Za-z_][\w.-]*", 1)
     start = F.regexp_extract(doc, r"^<[^>]*>", 0)
     decl = F.lit(r"\sxmlns(?::([A-Za-z_][\w.-]*))?" + _VALUE)

@@ -254,6 +254,18 @@ RECORD_TABLES = {
 }
 
 
+def xml_usage(messages: DataFrame) -> DataFrame:
+    """Job and storage records of XML messages in one table: what was used, where, until when, and each record's error."""
+    routed = msg.route(messages)
+    jobs = car_job_records(routed).select(
+        "msg_id", "record_no", F.lit("car").alias("kind"), "error", "Site", F.col("LocalJobId").alias("record_id"),
+        F.col("GlobalUserName").alias("user"), "VO", "EndTime", F.col("CpuDuration").alias("used"))
+    storage = storage_records(routed).select(
+        "msg_id", "record_no", F.lit("star").alias("kind"), "error", "Site", F.col("RecordId").alias("record_id"),
+        F.col("UserIdentity").alias("user"), F.col("Group").alias("VO"), F.col("EndTime"), F.col("ResourceCapacityUsed").alias("used"))
+    return jobs.unionByName(storage)
+
+
 def record_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A central table as it stands once the whole inbox is loaded."""
     table = RECORD_TABLES[name]

@@ -235,7 +235,7 @@ def _xml_records(routed: DataFrame, kind: str, record: str) -> DataFrame:
     msgs = routed.where(F.col("kind") == kind)
     return msgs.select(
         "msg_id", "seq", "signer", "received_at",
-        F.posexplode(xml.records(F.col("body"), record)).alias("pos", "rec"),
+        F.posexplode(xml.records(xml.plain(F.col("body")), record)).alias("pos", "rec"),
     ).select("msg_id", "seq", "signer", "received_at", (F.col("pos") + 1).cast("int").alias("record_no"), "rec")
 
 
