@@ -19,6 +19,7 @@ from gridtally.operators.joins import EVENT_KEY
 from gridtally.plans import client
 from gridtally.session import prepare_session
 from gridtally.sources import logfiles
+from gridtally.sources.versions import read_folder
 
 LINES_SCHEMA = "site string, host string, lrms string, file_name string, line_no bigint, line string"
 
@@ -27,13 +28,10 @@ def _ingest_batch(batch: DataFrame, batch_id: int, ledger: DataFrame, host_facto
     spark = batch.sparkSession
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     digests = logfiles.file_digests(batch)
-    try:
-        earlier = spark.read.parquet(f"{store}/ledger").where(F.col("batch_id") != batch_id).drop("batch_id")
-        known = ledger.unionByName(earlier.select(*ledger.columns))
-    except Exception:
-        known = ledger
+    earlier = read_folder(spark, f"{store}/ledger", ledger.withColumn("batch_id", F.lit(0)).schema)
+    known = ledger.unionByName(earlier.where(F.col("batch_id") != batch_id).select(*ledger.columns))
     fresh = logfiles.new_files(digests, known)
-    lines = batch.join(F.broadcast(fresh.select("host", "file_name")), ["host", "file_name"], "left_semi")
+    lines = batch.join(fresh.select("host", "file_name"), ["host", "file_name"], "left_semi")
     rows = client.parse_scheduler_lines(lines, host_factors)
     parsed = rows.where(F.col("outcome") == "parsed").withColumn("Status", F.lit(0))
     events = keep_first(parsed, EVENT_KEY, ["file_name", "line_no"])
