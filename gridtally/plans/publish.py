@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtally.operators import cloud as vm
 from gridtally.operators import export, selection
 from gridtally.plans import client, server
-from gridtally.session import prepare_session
+from gridtally.session import prepare_session, scratch_path
 from gridtally.sources import messages as msg
 
 # Export time written into XML records.
@@ -41,6 +44,49 @@ def export_server_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.export_text(jobs, "job", JOB_GROUP, JOB_ORDER).select("msg_id", "n_records", "body")
 
 
+# Record tables forwarded to other servers: the kind of their messages, their site, year and month, and their key.
+FORWARDED = {
+    "summaries": ("summary", ("Site", "Year", "Month"), server.SUMMARY_KEY),
+    "normalised_summaries": ("normalised", ("Site", "Year", "Month"), server.NORMALISED_KEY),
+    "sync_records": ("sync", ("Site", "Year", "Month"), server.SYNC_KEY),
+    "cloud_records": ("cloud", ("SiteName", "MeasurementYear", "MeasurementMonth"), vm.CLOUD_KEY),
+    "cloud_summaries": ("cloud_summary", ("SiteName", "Year", "Month"), vm.SUMMARY_KEY),
+}
+
+
+def forwarded_messages(records: DataFrame, name: str) -> DataFrame:
+    """Text messages with all rows of one record table, packed by site and month."""
+    kind, group, key = FORWARDED[name]
+    site, year, month = (F.col(c) for c in group)
+    return export.export_text(records, kind, group, key).select(
+        F.lit(kind).alias("kind"), F.concat(F.lit(kind + "-"), "msg_id").alias("msg_id"), site.alias("Site"), year.alias("Year"), month.alias("Month"), "n_records", "body")
+
+
+def forward_server_records(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Send all stored records but jobs and storage on as text messages that another server can load.
+
+    ``store``, a fresh folder by default, gets ``outgoing`` with a text file per
+    message, ``messages``, and ``counts`` of messages and records per kind.
+    """
+    prepare_session(spark)
+    store = store or scratch_path(spark, "forwarded")
+
+    def forward(name: str) -> DataFrame:
+        records = server.record_table(spark, data_dir, name)
+        records.write.parquet(f"{store}/records/{name}")
+        stored = spark.read.schema(records.schema).parquet(f"{store}/records/{name}")
+        made = forwarded_messages(stored, name)
+        made.write.parquet(f"{store}/messages/{name}")
+        return spark.read.schema(made.schema).parquet(f"{store}/messages/{name}")
+
+    with ThreadPoolExecutor(len(FORWARDED)) as pool:
+        messages = reduce(DataFrame.unionByName, pool.map(forward, FORWARDED))
+    export.write_messages(messages, f"{store}/outgoing")
+    messages.groupBy("kind").agg(F.count(F.lit(1)).alias("n_messages"), F.sum("n_records").alias("n_records")).write.parquet(
+        f"{store}/counts")
+    return messages.select("kind", "Site", "Year", "Month", "n_records", "body")
+
+
 def export_car(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.export_car(stored_jobs(spark, data_dir), EXPORT_AS_OF, JOB_GROUP, JOB_ORDER).select(
         "msg_id", "n_records", "body")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from gridtally.functions.dn import valid_dn
 from gridtally.functions.fqan import vo_parts
 from gridtally.operators import cloud as vm
+from gridtally.operators import load as site_load
 from gridtally.operators import summaries, validation
 from gridtally.operators.dimensions import build_dimension
 from gridtally.operators.merges import keep_last
@@ -620,6 +621,11 @@ def summarise_storage(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_storage_usage(upsert_storage_table(spark, data_dir)[0])
 
 
+def site_load_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processor time, peak processors and jobs per site and day, from the central job table."""
+    return site_load.site_load_by_day(upsert_jobs_table(spark, data_dir))
+
+
 # Reference SQL (DuckDB, over the input tables as views) for the sender list and its use.
 ALLOWED_DNS_SQL = """
 WITH l AS (SELECT list_name, trim(dn) AS dn FROM dn_lists),
