@@ -59,7 +59,8 @@ def forwarded_messages(records: DataFrame, name: str) -> DataFrame:
     kind, group, key = FORWARDED[name]
     site, year, month = (F.col(c) for c in group)
     return export.export_text(records, kind, group, key).select(
-        F.lit(kind).alias("kind"), F.concat(F.lit(kind + "-"), "msg_id").alias("msg_id"), site.alias("Site"), year.alias("Year"), month.alias("Month"), "n_records", "body")
+        F.lit(kind).alias("kind"), F.concat(F.lit(kind + "-"), "msg_id").alias("msg_id"),
+        site.alias("Site"), year.alias("Year"), month.alias("Month"), "n_records", "body")
 
 
 def forward_server_records(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
