@@ -15,7 +15,7 @@ SIZES = (3, 4, 5)
 BITS = 16
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-#: Small training table: kinds of site that crawlers usually leave out (made up), and ordinary pages, made up or crawled.
+#: Small training table, made up: kinds of site that crawlers usually leave out, and ordinary pages.
 LABELLED_URLS = """
 block https://www.casino-royal.example.com/en/12
 block http://casino-online.example.net/play
@@ -41,6 +41,32 @@ block https://adult-video.example.com/en/19
 block http://x-adult.example.com/de/7
 block https://free-adult-chat.example.net/en/2
 block http://xxx-cams.example.org/en/90
+block https://live-casino.example.org/en/204
+block http://vegas-slots.example.net/es/77
+block https://poker-bonus.example.com/en/5?ref=b
+block http://www.betting-tips.example.org/de/310
+block https://sportsbook.example.net/en/6021/
+block http://lotto-jackpot.example.com/fr/18
+block https://online-pharmacy.example.org/en/73.html
+block http://cheap-viagra.example.com/en/9
+block https://m.diet-pills-online.example.net/es/440
+block http://no-prescription-meds.example.org/en/12
+block https://ads-server.example.com/banner/3
+block http://pixel-tracker.example.net/en/881
+block https://track.clicks.example.org/de/2?utm_source=ad
+block http://popup-ads.example.net/fr/56
+block https://buy-backlinks.example.com/en/1400
+block http://seo-links-farm.example.net/en/65#top
+block https://www.spam-mailer.example.org/es/3
+block http://adult-dating.example.com/en/237
+block https://adult-films.example.org/fr/5012
+block http://www.hot-webcams.example.net/de/8
+block https://xxx-videos.example.com/en/91/
+block http://free-porn.example.org/en/33
+block https://warez-cracks.example.net/en/720
+block http://free-keygen.example.com/de/16
+block https://payday-loans.example.org/en/4.html
+block http://get-rich-quick.example.net/fr/29
 allow https://www.library.example.com/en/12
 allow http://river.example.org/de/4
 allow https://theatre.example.net/en/88
@@ -65,33 +91,33 @@ allow https://inner.example.org/fr/90
 allow http://thousand.example.com/en/685
 allow https://that-one.example.org/en/770
 allow http://ration.example.net/es/925
-allow http://tiontion.example.net/en/7817?utm_source=feed
-allow https://ththan.example.com/en/7944?page=2&ref=x
-allow http://www.ththst.example.com/en/1837/
-allow https://therst.example.net/fr/4163
-allow https://www.thering.example.org/en/1291/
-allow https://blog.theror.example.com/de/1373#top
-allow https://m.ththtion.example.com/fr/6094?page=2&ref=x
-allow https://tionble.example.org/en/482/
-allow https://m.ththth.example.net/es/8924?utm_source=feed
-allow https://www.theres.example.org/en/5397.html
-allow https://www.ththon.example.org/fr/1152?utm_source=feed
-allow https://ththwh.example.org/en/270#top
-allow http://www.ththin.example.net/en/2518/
-allow http://m.therer.example.org/en/2337.html
-allow http://blog.thernt.example.com/en/6248?page=2&ref=x
-allow http://m.therou.example.org/en/5718?page=2&ref=x
-allow https://ththou.example.com/es/1539?utm_source=feed
-allow http://blog.therly.example.net/fr/1175
-allow https://m.ththhe.example.com/de/1600/
-allow http://m.thersh.example.org/en/4886
-allow https://ththly.example.net/en/3233.html
-allow https://m.theren.example.org/fr/8314?utm_source=feed
-allow http://therat.example.net/en/9794?utm_source=feed
-allow https://m.ththed.example.org/en/6481?utm_source=feed
-allow https://www.therea.example.net/en/7604?page=2&ref=x
-allow http://therble.example.net/fr/5063/
-allow https://www.therre.example.org/en/6069?page=2&ref=x
+allow https://www.museum.example.org/en/41
+allow http://health-centre.example.com/en/guide/7
+allow https://blog.kitchen.example.net/fr/recettes/12
+allow http://school-north.example.org/de/19.html
+allow https://orchestra.example.com/en/2210?page=2
+allow http://www.bookshop.example.net/es/318/
+allow https://m.football-results.example.com/en/64
+allow http://translation.example.org/fr/5520
+allow https://astronomy.example.net/en/stars/3
+allow http://cathedral-tours.example.com/es/902#top
+allow https://www.university.example.org/de/6031
+allow http://the-daily-post.example.com/en/4417.html
+allow https://forestry.example.net/en/703/
+allow http://m.railway-station.example.org/de/85?ref=x
+allow https://northern-lights.example.com/en/1296
+allow http://blog.thirty-songs.example.net/en/77
+allow https://education.example.org/es/3350?utm_source=feed
+allow http://www.weatherman.example.com/fr/29
+allow https://pottery.example.net/en/8114/
+allow http://town-council.example.org/en/minutes/2019
+allow https://www.anthropology.example.com/en/540
+allow http://m.cycling-club.example.net/fr/66.html
+allow https://inventors.example.org/en/1873
+allow http://fresh-bread.example.com/de/95
+allow https://mathematics.example.net/en/lemma/12
+allow http://www.harbour.example.org/es/4908
+allow https://stadttheater.example.com/de/730?page=3
 """
 
 
@@ -138,14 +164,14 @@ def labelled_urls(spark) -> list[tuple[str, str, bool]]:
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[tuple[str, str]], labelled: Sequence[tuple[str, str, bool]], threshold: float = 0.35
+    pages: DataFrame, rules: Sequence[tuple[str, str]], labelled: Sequence[tuple[str, str, bool]], threshold: float = 0.5
 ) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``verdict`` (allow or block) and ``score`` from the column ``url``.
 
     A rule is (verdict, ``host/path``).  It fits its host and all subdomains
     where the URL's path starts with its own; the longest that fits decides.
     Without one, the classifier blocks from a score of ``threshold`` on.  A null URL, or
-    one without ``://``, has an empty host and path and is judged by the classifier.
+    one without ``://``, has an empty host and path, a score of 0 and is allowed.
     """
     weights, intercept = train_url_classifier(labelled)
     matched, verdict = F.lit(None).cast("string"), F.lit(None).cast("string")
@@ -160,7 +186,7 @@ def judge_urls(
         scores = []
         for host, path in zip(hosts, paths):
             slots, value = _features(host, path)
-            scores.append(float(1 / (1 + np.exp(-(intercept + value * weights[slots].sum())))))
+            scores.append(float(1 / (1 + np.exp(-(intercept + value * weights[slots].sum())))) if len(slots) else 0.0)
         return [scores]
 
     scored = append_columns(parts, ["host", "path"], "score double", compute)
