@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import zlib
 from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -175,26 +176,37 @@ class SpanModel:
     thresholds: dict[str, float]
 
 
-def _weighted_vectors(described: DataFrame, most: int) -> list[tuple[str, list[float], float, float]]:
-    """Distinct vectors of ``described`` (kind, features, sure): kind, features, share that is sure, and weight.
+#: How many examples make a vector so frequent that their share of personal data is known well.
+OFTEN = 10
+#: Steps of probability in which thresholds are looked for.
+STEPS = 10_000
 
-    About ``most`` in all, chosen by hash.  Each kind's vectors with and without
-    sure ones have equal room, and stand for those of their sort left out.
-    Neighbours in the list are of one sort, so every other one makes a fair half.
-    """
-    counted = described.groupBy("kind", "features").agg(F.count("*").alias("n"), F.sum("sure").alias("n_sure"))
-    vectors = stored(counted.withColumn("some", F.col("n_sure") > 0), "span-vectors")
-    room, places = most / (2 * len(ADDED_KINDS)), 1 << 30
-    shares = {(r["kind"], r["some"]): min(1.0, room / r["count"]) for r in vectors.groupBy("kind", "some").count().collect()}
-    place, chosen = F.pmod(F.xxhash64("features"), F.lit(places)), F.lit(False)
-    for (kind, some), share in shares.items():
-        chosen = chosen | ((F.col("kind") == kind) & (F.col("some") == some) & (place < int(share * places)))
-    found = vectors.where(chosen).withColumn("place", F.xxhash64("features")).collect()
-    found.sort(key=lambda r: (r["kind"], r["some"], r["place"], r["features"]))
-    return [(r["kind"], r["features"], r["n_sure"] / r["n"], r["n"] / shares[r["kind"], r["some"]]) for r in found]
-
-
-def train_span_model(documents: DataFrame, sample_vectors: int = 20_000, precision: float = 0.99) -> SpanModel:
+
+def _thresholds(vectors: DataFrame, trees: BoostedTrees, precision: float) -> dict[str, float]:
+    """For each kind the least probability from 0.5 on at which ``vectors`` (kind, features, yes, count) are taken with that precision."""
+    def run(batches):
+        total = np.zeros((len(ADDED_KINDS), 2, STEPS + 1))
+        for batch in batches:
+            step = (trees.chance(np.array(batch.column("features").to_pylist())) * STEPS).astype(np.int64)
+            kind = np.array([ADDED_KINDS.index(k) for k in batch.column("kind").to_pylist()])
+            for i, name in enumerate(("yes", "count")):
+                np.add.at(total, (kind, i, step), batch.column(name).to_numpy())
+        yield pa.RecordBatch.from_pydict({"sums": [zlib.compress(total.tobytes(), 1)]})
+
+    total, found = np.zeros((len(ADDED_KINDS), 2, STEPS + 1)), {}
+    for part in vectors.mapInArrow(run, "sums binary").toLocalIterator():
+        total += np.frombuffer(zlib.decompress(part["sums"])).reshape(total.shape)
+    for kind, (yes, count) in zip(ADDED_KINDS, total):
+        right, taken = np.cumsum(yes[::-1])[::-1], np.cumsum(count[::-1])[::-1]
+        used = np.flatnonzero(count)
+        good = used[(right[used] >= precision * taken[used]) & (used >= STEPS // 2)]
+        # Halfway to the next lower probability that occurs, which is too low.
+        below = max(STEPS // 2, used[used < good[0]].max(initial=-1) + 1) if len(good) else 0
+        found[kind] = float(below if below == STEPS // 2 else (good[0] + below) / 2) / STEPS if len(good) else 2.0
+    return found
+
+
+def train_span_model(documents: DataFrame, precision: float = 0.99) -> SpanModel:
     """Learn which candidates of ``documents`` (text) are personal data.
 
     The examples are candidates that no strict pattern covers, as only those can
@@ -202,11 +214,13 @@ def train_span_model(documents: DataFrame, sample_vectors: int = 20_000, precisi
     ``evidence``.  Candidates without any are neither kind of example.  Examples
     are counted by their features, so however often a format occurs, it's one
     vector with a weight.  Each example counts once more without its context, so
-    that the trees can also judge a candidate by its format alone.  About ``sample_vectors`` vectors are used, chosen by
-    hash, an equal number for each kind with and without personal data.  Half of
-    them fit the trees; on the other half, whose vectors the trees haven't seen,
-    each kind's threshold is the lowest from 0.5 on with at least the given
-    ``precision``.  A kind without such a threshold adds no spans.
+    that the trees can also judge a candidate by its format alone.
+
+    All vectors are used.  Half of them, by hash, fit the trees, and on the other
+    half, which the trees haven't seen, each kind's threshold is the lowest from
+    0.5 on with at least the given ``precision``.  Vectors that occur ``OFTEN``
+    serve for both, as new texts will have them too.  A kind without such a
+    threshold adds no spans.
     """
 
     def describe(batches):
@@ -224,23 +238,14 @@ def train_span_model(documents: DataFrame, sample_vectors: int = 20_000, precisi
             )
 
     described = documents.select("text").mapInArrow(describe, "kind string, features array<double>, sure int")
-    vectors = _weighted_vectors(described, sample_vectors)
-    if not vectors:
-        return SpanModel(BoostedTrees(), dict.fromkeys(ADDED_KINDS, 2.0))
-    kinds, rows = np.array([v[0] for v in vectors]), np.array([v[1] for v in vectors])
-    share, counts = np.array([v[2] for v in vectors]), np.array([v[3] for v in vectors])
-    trees = BoostedTrees().fit(rows[::2], share[::2], counts[::2])
-    chance, thresholds = trees.chance(rows[1::2]), {}
-    for kind in ADDED_KINDS:
-        here = kinds[1::2] == kind
-        order = np.argsort(-chance[here], kind="stable")
-        ranked, taken = chance[here][order], np.cumsum(counts[1::2][here][order])
-        right = np.cumsum((share * counts)[1::2][here][order])
-        last = np.append(np.diff(ranked) != 0, True)[: len(ranked)]  # equal chances are taken together
-        good = ranked[last & (right >= precision * taken) & (ranked >= 0.5)]
-        below = max(0.5, ranked[ranked < good[-1]].max(initial=0.0)) if len(good) else 2.0
-        thresholds[kind] = float((good[-1] + below) / 2) if below > 0.5 and len(good) else below
-    return SpanModel(trees, thresholds)
+    counted = described.groupBy("kind", "features").agg(F.sum("sure").alias("yes"), F.count("*").alias("count"))
+    vectors = stored(counted.withColumns({
+        "often": F.col("count") >= OFTEN, "even": F.pmod(F.xxhash64("features"), F.lit(2)) == 0}), "span-vectors")
+    trees = BoostedTrees().fit(vectors.where("often or even"))
+    # The unseen half of the rare vectors stands for all of them.
+    weight = F.when(F.col("often"), 1).otherwise(2)
+    judged = vectors.where("often or not even").withColumns({"yes": F.col("yes") * weight, "count": F.col("count") * weight})
+    return SpanModel(trees, _thresholds(judged, trees, precision))
 
 
 def choose_spans(texts: Sequence[str | None], model: SpanModel) -> list[list[tuple[str, int, int]]]:

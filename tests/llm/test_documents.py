@@ -10,6 +10,7 @@ import pytest
 import xxhash
 
 from corpus_pipeline import drop_near_duplicates
+from gridtally.llm.boosting import BoostedTrees
 from gridtally.llm.personal import Cover, base_spans, find_personal_data, find_spans, redact, train_span_model
 from gridtally.llm.quality import judge_quality
 from gridtally.llm.sharding import communication_matrix, shuffle_into_shards
@@ -220,13 +221,21 @@ def test_copies_of_one_format_leave_room_for_others(table):
     secrets = [random.Random(i).randbytes(20).hex() for i in range(80)]
     numbers = [n for i in range(90) if not base_spans(n := str(random.Random(i).randrange(10**15, 10**16)))]
     rows = [(i, f'say token = "{s}" here') for i, s in enumerate(secrets)] + [(1000 + i, f"{n}; " * 500) for i, n in enumerate(numbers)]
-    model = train_span_model(table(rows, "doc_id long, text string"), 400)
+    model = train_span_model(table(rows, "doc_id long, text string"))
     assert model.thresholds["secret"] <= 1
     found = [find_spans(f'say token = "{random.Random(900 + i).randbytes(20).hex()}" here', model) for i in range(20)]
     assert all([s[0] for s in spans] == ["secret"] for spans in found)
     assert find_spans("4111111111111112", model) == []
 
 
+def test_trees_learn_from_every_row(table):
+    rows = [([float(x), float(y)], 2 if (x < 20) != (y < 20) else 0, 2) for x in range(40) for y in range(40) if (x, y) != (0, 0)]
+    trees = BoostedTrees().fit(table([*rows, ([0.0, 0.0], 0, 5000)], "features array<double>, yes long, count long"))
+    yes, count = sum(r[1] for r in rows), sum(r[2] for r in rows) + 5000
+    assert trees.start == pytest.approx(np.log((yes + 0.5) / (count - yes + 0.5)))
+    assert ((trees.chance(np.array([r[0] for r in rows])) > 0.5) == [r[1] > 0 for r in rows]).all()
+
+
 def test_numbers_and_keys_without_a_name_are_added(table):
     # Credentials and numbers here are made up for the test.
     draw = random.Random(4)
