@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gridtally.llm.boosting import BoostedTrees
 from gridtally.llm.columns import append_columns
 from gridtally.llm.storage import stored
+from gridtally.operators.numbering import number_within
 
 #: Kinds found by pattern, in the order in which spans are listed, then those that the trees add.
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -216,9 +217,10 @@ def train_span_model(documents: DataFrame, precision: float = 0.99) -> SpanModel
     vector with a weight.  Each example counts once more without its context, so
     that the trees can also judge a candidate by its format alone.
 
-    All vectors are used.  Half of them, by hash, fit the trees, and on the other
-    half, which the trees haven't seen, each kind's threshold is the lowest from
-    0.5 on with at least the given ``precision``.  Vectors that occur ``OFTEN``
+    All vectors are used.  Every other one of each kind, with and without
+    personal data, fits the trees, and on the other half, which the trees haven't
+    seen, each kind's threshold is the lowest from 0.5 on with at least the given
+    ``precision``.  Vectors that occur ``OFTEN``
     serve for both, as new texts will have them too.  A kind without such a
     threshold adds no spans.
     """
@@ -239,12 +241,12 @@ def train_span_model(documents: DataFrame, precision: float = 0.99) -> SpanModel
 
     described = documents.select("text").mapInArrow(describe, "kind string, features array<double>, sure int")
     counted = described.groupBy("kind", "features").agg(F.sum("sure").alias("yes"), F.count("*").alias("count"))
-    vectors = stored(counted.withColumns({
-        "often": F.col("count") >= OFTEN, "even": F.pmod(F.xxhash64("features"), F.lit(2)) == 0}), "span-vectors")
-    trees = BoostedTrees().fit(vectors.where("often or even"))
+    known = stored(counted.withColumns({"often": F.col("count") >= OFTEN, "some": F.col("yes") > 0}), "span-vectors")
+    vectors = stored(number_within(known, ["kind", "some"], ["features"]).withColumn("fits", F.col("row_no") % 2 == 1), "span-halves")
+    trees = BoostedTrees().fit(vectors.where("often or fits"))
     # The unseen half of the rare vectors stands for all of them.
     weight = F.when(F.col("often"), 1).otherwise(2)
-    judged = vectors.where("often or not even").withColumns({"yes": F.col("yes") * weight, "count": F.col("count") * weight})
+    judged = vectors.where("often or not fits").withColumns({"yes": F.col("yes") * weight, "count": F.col("count") * weight})
     return SpanModel(trees, _thresholds(judged, trees, precision))
 
 
