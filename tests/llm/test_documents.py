@@ -228,6 +228,15 @@ def test_copies_of_one_format_leave_room_for_others(table):
     assert find_spans("4111111111111112", model) == []
 
 
+def test_every_example_of_personal_data_is_learned(table):
+    # Credentials are made up for the test.
+    keys = ["".join(random.Random(i).choices("bcdfghjkBCDFGHJK", k=30)) for i in range(16)]
+    rows = [(i, f'say {"token" if i < 7 else "commit"} {"= " if i < 7 else ""}{key} here') for i, key in enumerate(keys)]
+    model = train_span_model(table(rows, "doc_id long, text string"))
+    yes, no = 2 * 7, 2 * 9  # each with and without its context
+    assert model.trees.start == pytest.approx(np.log((yes + 0.5) / (no + 0.5)))
+
+
 def test_trees_learn_from_every_row(table):
     rows = [([float(x), float(y)], 2 if (x < 20) != (y < 20) else 0, 2) for x in range(40) for y in range(40) if (x, y) != (0, 0)]
     trees = BoostedTrees().fit(table([*rows, ([0.0, 0.0], 0, 5000)], "features array<double>, yes long, count long"))
