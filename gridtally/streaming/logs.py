@@ -32,6 +32,8 @@ LEDGER_SCHEMA = "host_name string, file_name string, hash string, stop_line bigi
 
 LINE_ORDER = ["file_name", "line_no"]
 MONTH = ("StoredYear", "StoredMonth")
+# Tasks that a month is merged by, at most.
+MONTH_PARTS = 16
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,10 @@ def merge_lines(rows: DataFrame, path: str, table: LogTable) -> list[tuple]:
     months = touched_partitions(rows, MONTH)
     if months:
         held = in_partitions(read_table(rows.sparkSession, path, table), MONTH, months)
-        replace_partitions(keep_first(held.unionByName(rows), table.key, LINE_ORDER), path, MONTH)
+        # Placed by month and part of the key, rows are compared and written after one shuffle.
+        place = [*MONTH, "_part"]
+        placed = held.unionByName(rows).withColumn("_part", F.pmod(F.hash(*table.key), F.lit(MONTH_PARTS))).repartition(*place)
+        replace_partitions(keep_first(placed, [*place, *table.key], LINE_ORDER).drop("_part"), path, MONTH, placed=True)
     return months
 
 

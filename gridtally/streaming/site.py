@@ -9,7 +9,8 @@ the job table equals that of one batch run.  Every step can be repeated.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,10 +58,12 @@ def refresh_jobs(spark: SparkSession, store: str, months: list[tuple]) -> None:
     events = in_partitions(logs.read_table(spark, f"{store}/events", logs.EVENTS), logs.MONTH, months)
     submissions = in_partitions(
         logs.read_table(spark, f"{store}/submissions", logs.SUBMISSIONS), logs.MONTH, _months_around(months))
-    history = bm.benchmark_history(read_folder(spark, f"{store}/readings/*", READINGS_SCHEMA))
+    history = bm.benchmark_history(read_folder(spark, f"{store}/readings/*", READINGS_SCHEMA)).persist()
+    history.count()  # so that its size is known, and it is broadcast where it is small
     jobs = joins.site_jobs(events, submissions, history).withColumns(
         {"StoredYear": F.year("EndTime"), "StoredMonth": F.month("EndTime")})
     replace_partitions(jobs, f"{store}/jobs", logs.MONTH, emptied=months)
+    history.unpersist()
 
 
 def add_readings(readings: DataFrame, batch_id: int, store: str) -> list[tuple]:
@@ -75,19 +78,44 @@ def add_readings(readings: DataFrame, batch_id: int, store: str) -> list[tuple]:
     return [month for month in held if month >= (since.year, since.month)]
 
 
+class SharedMonths:
+    """Months to build anew, put together by several streams and taken by whichever comes first."""
+
+    def __init__(self) -> None:
+        self._months: set[tuple] = set()
+        self._lock = Lock()
+
+    def add(self, months: Iterable[tuple]) -> None:
+        with self._lock:
+            self._months |= set(months)
+
+    @contextmanager
+    def taken(self) -> Iterator[list[tuple]]:
+        """All months so far; they are put back if the work on them fails."""
+        with self._lock:
+            due, self._months = self._months, set()
+        try:
+            yield sorted(due)
+        except BaseException:
+            self.add(due)
+            raise
+
+
 def start_site_streams(spark: SparkSession, scheduler_dir: str, gateway_dir: str, readings_dir: str, ledger: DataFrame,
                        host_factors: DataFrame, store: str, checkpoint: str, files_per_trigger: tuple[int, int, int] = (1, 1, 1)):
     """Start the three streams over Parquet files; returns their StreamingQueries.
 
-    They run side by side; only the job table is written by one at a time.  One
-    program at a time may run them on a ``store``.
+    They run side by side; only the job table is written by one at a time, for
+    all micro-batches that wait for it by then.  One program at a time may run
+    them on a ``store``.
     """
     prepare_session(spark)
-    one_at_a_time = Lock()
+    one_at_a_time, waiting = Lock(), SharedMonths()
 
     def refresh(batch: DataFrame, months: list[tuple]) -> None:
-        with one_at_a_time:
-            refresh_jobs(batch.sparkSession, store, months)
+        waiting.add(months)
+        with one_at_a_time, waiting.taken() as due:
+            refresh_jobs(batch.sparkSession, store, due)
 
     def load_events(batch: DataFrame, batch_id: int) -> None:
         rows = logs.ingest_scheduler_batch(batch, batch_id, ledger, host_factors, store)

@@ -3,6 +3,8 @@
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
+
 from gridtally.streaming import logs, site
 from test_parsers import BLAH, PBS
 
@@ -67,3 +69,17 @@ def test_first_line_wins_in_any_order_of_batches(spark, tmp_path):
     ledgers = spark.read.parquet(f"{tmp_path}/late/events_ledger")
     assert {(r.file_name, r.stop_line, r.parsed) for r in ledgers.collect()} == {
         ("/logs/a", 1, 1), ("/logs/b", 1, 1), ("/logs/c", 2, 2)}
+
+
+def test_one_refresh_serves_all_that_wait_and_a_failed_one_leaves_their_months():
+    waiting = site.SharedMonths()
+    waiting.add([(2024, 2)])
+    waiting.add([(2024, 1), (2024, 2)])
+    with pytest.raises(OSError), waiting.taken() as due:
+        assert due == [(2024, 1), (2024, 2)]
+        waiting.add([(2024, 3)])
+        raise OSError
+    with waiting.taken() as due:
+        assert due == [(2024, 1), (2024, 2), (2024, 3)]
+    with waiting.taken() as due:
+        assert due == []
