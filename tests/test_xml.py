@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from gridtally.plans import server
+from gridtally.sources import messages
 
 NAMESPACE = "http://eu-emi.eu/namespaces/2012/11/computerecord"
 PLAIN = (f'<u:UsageRecords xmlns:u="{NAMESPACE}"><u:UsageRecord><u:LocalJobId>j&lt;1&gt;</u:LocalJobId><u:Site>S &amp; T</u:Site>'
@@ -23,3 +24,10 @@ def test_comments_sections_and_prefixes_make_no_difference(spark):
     found = server.xml_usage(messages).collect()
     assert sorted(r.msg_id for r in found) == [f"m{i}" for i in range(len(bodies))]
     assert {(r.error, r.Site, r.record_id, r.used) for r in found} == {(None, "S & T", "j<1>", 5)}
+
+
+def test_elements_of_a_record_are_read_once_before_its_columns_are_put_together(spark):
+    inbox = spark.createDataFrame([], "msg_id string, seq bigint, signer string, body string, received_at timestamp_ntz")
+    plan = messages.car_records(messages.route(inbox))._jdf.queryExecution().analyzed().toString()
+    last = next(line for line in plan.splitlines() if "Generate inline" in line)
+    assert "regexp_extract" not in last
