@@ -46,13 +46,34 @@ def _kept(rows: DataFrame, store: str, name: str, run: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{store}/{name}/{run}")
 
 
+def newly_matchable(new: DataFrame, known: DataFrame, history: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Submissions that no earlier run could match: new ones, and known ones whose gateway has its first benchmark now.
+
+    A gateway's first benchmark counts from 1970 on and its last one has no end,
+    so with one benchmark it has one at any time.
+    """
+    first = history.join(earlier, ["Site", "CE"], "left_anti")
+    return new.unionByName(known.join(first, ["Site", "CE"], "left_semi"))
+
+
+def to_retry(events: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Of open events, those without any job, and those that ended late enough for one of the submissions."""
+    since = submissions.agg(F.min("ValidFrom")).scalar()
+    return events.where((F.col("Status") == 0) | (F.col("EndTime") >= since))
+
+
 def open_after(events: DataFrame, made: DataFrame) -> DataFrame:
-    """Events that have no grid job yet, with status 1 where a local job was made."""
+    """Events that have no grid job yet, with status 1 where a local job was made.
+
+    Those that ended before all of the jobs stay as they are, and are not joined.
+    """
+    since = made.agg(F.min("EndTime")).scalar()
     found = made.select("MachineName", F.col("LocalJobId").alias("JobName"), "EndTime",
                         (F.col("InfrastructureType") == "grid").alias("_grid"))
     status = F.when(F.col("_grid").isNotNull(), 1).otherwise(F.col("Status")).cast("int")
-    return events.join(found, joins.EVENT_KEY, "left").where("_grid is null or not _grid").withColumn(
-        "Status", status).select(*events.columns)
+    joined = events.where(F.col("EndTime") >= since).join(found, joins.EVENT_KEY, "left")
+    return joined.where("_grid is null or not _grid").withColumn("Status", status).select(*events.columns).unionByName(
+        events.where(F.coalesce(F.col("EndTime") < since, F.lit(True))))
 
 
 def site_run(store: str, run_time: datetime, events: DataFrame, submissions: DataFrame, readings: DataFrame) -> DataFrame:
@@ -60,25 +81,33 @@ def site_run(store: str, run_time: datetime, events: DataFrame, submissions: Dat
 
     An event without any job gets a local one if its batch server has a
     benchmark, and a grid job as soon as a submission matches, however late that
-    comes.  A grid job replaces the local one and is final.
+    comes.  A grid job replaces the local one and is final.  New events meet all
+    submissions still valid for them, earlier ones only what they have not met.
     """
     spark, run = events.sparkSession, f"run={run_time:%Y%m%dT%H%M%S}"
     before = last_run(spark, store, run_time)
-    for name, rows in (("submissions", submissions), ("readings", readings)):
-        _kept(rows, store, name, run)
-    waiting = events if before is None else events.unionByName(
-        spark.read.schema(events.schema).parquet(f"{store}/open_events/run={before:%Y%m%dT%H%M%S}"))
+    added = {name: _kept(rows, store, name, run) for name, rows in (("submissions", submissions), ("readings", readings))}
     history = _kept(bm.benchmark_history(spark.read.schema(readings.schema).parquet(f"{store}/readings/*")),
                     store, "benchmarks", run)
     known = spark.read.schema(submissions.schema).parquet(f"{store}/submissions/*")
-    made = _kept(joins.site_jobs(waiting, known, history).withColumns({
+    ended = events.agg(F.min("EndTime")).scalar()
+    jobs, waiting = joins.site_jobs(events, known.where(F.col("ValidUntil") > ended), history), events
+    if before is not None:
+        held = f"run={before:%Y%m%dT%H%M%S}"
+        still_open = spark.read.schema(events.schema).parquet(f"{store}/open_events/{held}")
+        fresh = newly_matchable(added["submissions"], known, history,
+                                spark.read.schema(history.schema).parquet(f"{store}/benchmarks/{held}"))
+        jobs = jobs.unionByName(joins.site_jobs(to_retry(still_open, fresh), fresh, history))
+        waiting = events.unionByName(still_open)
+    made = _kept(jobs.withColumns({
         "EndYear": F.year("EndTime"), "EndMonth": F.month("EndTime"), "UpdateTime": _moment(run_time)}), store, "made", run)
 
     def store_jobs() -> None:
         months = tables.touched_partitions(made, JOB_MONTH)
         if months:
             held = tables.in_partitions(read_stored(spark, f"{store}/jobs", made.schema), JOB_MONTH, months)
-            replace_partitions(merge_keep_last(held, made, joins.JOB_KEY, ["UpdateTime"]), f"{store}/jobs", JOB_MONTH)
+            merged = merge_keep_last(held, made, joins.JOB_KEY, ["UpdateTime"])
+            replace_partitions(merged, f"{store}/jobs", JOB_MONTH, placed=True)  # one shuffle, by key
         grid = read_stored(spark, f"{store}/jobs", made.schema).where("InfrastructureType = 'grid'")
         _kept(grid.groupBy("Site", "SubmitHost", F.col("EndMonth").alias("Month"), F.col("EndYear").alias("Year")).agg(
             F.count(F.lit(1)).alias("NumberOfJobs")), store, "sync_counts", run)

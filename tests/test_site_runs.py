@@ -51,3 +51,21 @@ def test_late_submission_turns_a_local_job_into_a_grid_job(spark, tmp_path):
     sent = spark.read.parquet(f"{store}/outgoing/*")
     assert sent.agg({"n_records": "sum"}).first()[0] == 6
     assert spark.read.parquet(f"{store}/sync_counts/run=20240501T000000").first().NumberOfJobs == 2
+
+
+def test_a_later_run_retries_only_what_may_get_a_job_now(spark):
+    """Otherwise each run joins all events still open with all submissions so far."""
+    old, late = datetime(2024, 1, 20), datetime(2024, 3, 20)
+    opened = spark.createDataFrame(
+        [(*_event(job, end)[:-1], status) for job, end, status in [("a", old, 1), ("b", old, 0), ("c", late, 1)]], EVENTS)
+    new = spark.createDataFrame([_submission("c", late)], SUBMISSIONS)
+    known = new.unionByName(spark.createDataFrame([_submission("a", old)], SUBMISSIONS))
+    history = spark.createDataFrame([("S", "ce")], "Site string, CE string")
+
+    fresh = siteruns.newly_matchable(new, known, history, history)
+    assert {r.LrmsId for r in fresh.collect()} == {"c"}
+    assert {r.JobName for r in siteruns.to_retry(opened, fresh).collect()} == {"b", "c"}
+    # With the gateway's first benchmark, earlier submissions count too.
+    fresh = siteruns.newly_matchable(new, known, history, history.limit(0))
+    assert {r.LrmsId for r in fresh.collect()} == {"a", "c"}
+    assert {r.JobName for r in siteruns.to_retry(opened, fresh).collect()} == {"a", "b", "c"}
